@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.functions import calendar_day, parse_created_at
@@ -23,17 +23,22 @@ def daily_volume(posts: DataFrame) -> DataFrame:
     """Posts per symbol and UTC calendar day, with 0 for empty days in between.
 
     Every day from a symbol's first to its last day with a post appears once.
-    Posts whose time does not parse are left out.  The day spine is built per
-    symbol from its first and last day, so it is bounded by the calendar.
+    Posts whose time does not parse are left out.  Each observed day also
+    emits the empty days up to the symbol's next observed day, found with
+    ``lead`` over the symbol's daily rows (bounded by the calendar), so no
+    second pass over the posts and no join is needed.
     """
     days = (posts.select("symbol", "id", calendar_day(parse_created_at("created_at")).alias("day"))
-            .where(F.col("day").isNotNull())
-            .dropDuplicates(["symbol", "id"]))
+            .dropDuplicates(["symbol", "id"])
+            .where(F.col("day").isNotNull()))
     counts = days.groupBy("symbol", "day").agg(F.count(F.lit(1)).alias("n"))
-    spine = (counts.groupBy("symbol").agg(F.min("day").alias("first"), F.max("day").alias("last"))
-             .select("symbol", F.explode(F.sequence("first", "last")).alias("day")))
-    return (spine.join(counts, ["symbol", "day"], "left")
-            .select("symbol", "day", F.coalesce("n", F.lit(0)).cast("long").alias("n")))
+    next_day = F.lead("day").over(Window.partitionBy("symbol").orderBy("day"))
+    spans = counts.select("symbol", "n", F.col("day").alias("_observed"),
+                          F.coalesce(F.date_sub(next_day, 1), F.col("day")).alias("_until"))
+    filled = spans.select("symbol", "n", "_observed",
+                          F.explode(F.sequence("_observed", "_until")).alias("day"))
+    n = F.when(F.col("day") == F.col("_observed"), F.col("n")).otherwise(F.lit(0))
+    return filled.select("symbol", "day", n.cast("long").alias("n"))
 
 
 def clip_days(series: DataFrame, start: dt.date, end: dt.date) -> DataFrame:

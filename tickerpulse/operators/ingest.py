@@ -68,15 +68,19 @@ def newest_valid_responses(responses: DataFrame) -> DataFrame:
     return newest.select("symbol", "_r.fetched_at", "_r.response_id", "_r.n_posts")
 
 
-def poll_step(responses: DataFrame, store: DataFrame) -> DataFrame:
+def poll_step(responses: DataFrame, store: DataFrame, newest: DataFrame | None = None) -> DataFrame:
     """One ``until_seen`` poll step per symbol, from its newest valid response.
 
     Returns every element of those pages with ``tagged``, ``stop_pos`` (the
     first tagged position that is stored or repeated; NULL when the walk ran
     to the end) and ``added`` (a tagged post passed before the stop).
+    ``newest`` may pass in :func:`newest_valid_responses` when the caller
+    already has it.
     """
-    newest = newest_valid_responses(responses).select("response_id")
-    flat = flatten_responses(responses).join(newest, "response_id", "left_semi")
+    if newest is None:
+        newest = newest_valid_responses(responses)
+    chosen = responses.join(newest.select("response_id"), "response_id", "left_semi")
+    flat = flatten_responses(chosen)
     flagged = _flag_repeats(_flag_stored(flat, store))
     tagged = is_tagged("sentiment_class")
     stops = F.when(tagged & (F.col("in_store") | F.col("repeat")), F.col("pos"))
@@ -93,8 +97,9 @@ def next_cursor(responses: DataFrame, store: DataFrame) -> DataFrame:
     After a stop at an already-seen post, the resume cursor over the store plus
     the posts just added; otherwise the id of the page's last element.
     """
-    newest = newest_valid_responses(responses)
-    walked = poll_step(responses, store)
+    newest = newest_valid_responses(responses).checkpoint()
+    # One page per symbol: small, and read twice below, so it is materialised once.
+    walked = poll_step(responses, store, newest).checkpoint()
     summary = walked.groupBy("symbol").agg(
         F.max(F.col("stop_pos").isNotNull()).alias("stopped"),
         F.max_by("id", "pos").alias("last_id"))

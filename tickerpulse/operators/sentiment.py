@@ -36,8 +36,11 @@ def labelled_posts(posts: DataFrame, cutoff_hour: int = SESSION_CUTOFF_HOUR,
         sentiment_label("sentiment_class").alias("label"),
         *columns,
     )
-    return (labelled.where(F.col("day").isNotNull() & (F.col("label") != NEITHER))
-            .dropDuplicates(["symbol", "id"]))
+    # The cheap label filter runs before the shuffle; the day filter runs after
+    # it, so the time is parsed once per row.
+    return (labelled.where(F.col("label") != NEITHER)
+            .dropDuplicates(["symbol", "id"])
+            .where(F.col("day").isNotNull()))
 
 
 def _count_labels() -> list:

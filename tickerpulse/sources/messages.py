@@ -46,10 +46,14 @@ def distinct_posts(posts: DataFrame, *columns: str) -> DataFrame:
 
 
 def timed_posts(posts: DataFrame, *columns: str) -> DataFrame:
-    """Distinct posts whose time parses, with the parsed instant as ``ts``."""
+    """Distinct posts whose time parses, with the parsed instant as ``ts``.
+
+    The NULL-time filter sits above the de-duplication, so Catalyst cannot push
+    it below the projection and the time is parsed once per row.
+    """
     extra = [c for c in columns if c not in ("symbol", "id", "ts")]
     parsed = posts.select("symbol", "id", parse_created_at("created_at").alias("ts"), *extra)
-    return parsed.where(F.col("ts").isNotNull()).dropDuplicates(["symbol", "id"])
+    return parsed.dropDuplicates(["symbol", "id"]).where(F.col("ts").isNotNull())
 
 
 def post_symbols(posts: DataFrame) -> DataFrame:
