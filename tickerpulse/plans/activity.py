@@ -11,7 +11,7 @@ from tickerpulse.functions import display_symbol
 from tickerpulse.functions import normalize_symbol as normalized
 from tickerpulse.operators import activity as ops
 from tickerpulse.operators import gaps
-from tickerpulse.plans.common import posts, table
+from tickerpulse.plans.common import DISTINCT_POSTS_SQL, LIST_ENTRIES_SQL, posts, table, utc_day_sql
 from tickerpulse.sources.lists import list_entries, list_symbols
 from tickerpulse.sources.messages import distinct_posts, only_symbols
 
@@ -120,3 +120,57 @@ def approx_distinct_authors(spark: SparkSession, root: str) -> DataFrame:
 def approx_volume_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Estimated median and 90th percentile of each symbol's daily volume."""
     return ops.volume_quantiles(ops.daily_volume(posts(spark, root)))
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+LIST_SYMBOLS_SQL = f"SELECT list_name, symbol FROM ({LIST_ENTRIES_SQL}) WHERE symbol IS NOT NULL"
+
+LISTED_POSTS_SQL = f"""
+SELECT symbol, id, created_at, body, sentiment_class, username FROM ({DISTINCT_POSTS_SQL})
+WHERE symbol IN (SELECT symbol FROM ({LIST_SYMBOLS_SQL}) WHERE list_name = '{EXPORT_LIST}')"""
+
+PRESENT_SYMBOLS_SQL = f"""
+SELECT symbol, symbol IN (SELECT symbol FROM messages) AS present
+FROM (SELECT DISTINCT symbol FROM ({LIST_SYMBOLS_SQL}))"""
+
+
+def _volume_sql(where: str = "TRUE") -> str:
+    return f"""
+WITH d AS (SELECT symbol, {utc_day_sql('ts')} AS day FROM ({DISTINCT_POSTS_SQL}) WHERE ts IS NOT NULL AND {where}),
+     c AS (SELECT symbol, day, count(*) AS n FROM d GROUP BY symbol, day),
+     s AS (SELECT symbol, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS t
+           FROM c GROUP BY symbol)
+SELECT s.symbol, CAST(s.t AS DATE) AS day, CAST(coalesce(c.n, 0) AS BIGINT) AS n
+FROM s LEFT JOIN c ON c.symbol = s.symbol AND c.day = CAST(s.t AS DATE)"""
+
+
+DAILY_VOLUME_SQL = _volume_sql()
+CLIPPED_VOLUME_SQL = (f"SELECT * FROM ({DAILY_VOLUME_SQL}) "
+                      f"WHERE day BETWEEN DATE '{CLIP_FROM}' AND DATE '{CLIP_TO}'")
+LISTED_VOLUME_SQL = _volume_sql(
+    f"symbol IN (SELECT symbol FROM ({LIST_SYMBOLS_SQL}) WHERE list_name = '{VOLUME_LIST}')")
+
+ID_BOUNDS_SQL = "SELECT symbol, min(id) AS min_id, max(id) AS max_id FROM messages GROUP BY symbol"
+ID_TIME_BOUNDS_SQL = f"""
+SELECT m.symbol, t.first_ts, t.last_ts
+FROM (SELECT DISTINCT symbol FROM messages) m
+LEFT JOIN (SELECT symbol, arg_min(ts, id) AS first_ts, arg_max(ts, id) AS last_ts
+           FROM ({DISTINCT_POSTS_SQL}) WHERE ts IS NOT NULL GROUP BY symbol) t ON t.symbol = m.symbol"""
+POSTS_PER_SYMBOL_SQL = "SELECT symbol, count(DISTINCT id) AS n FROM messages GROUP BY symbol"
+POSTS_PER_USER_SQL = "SELECT username, count(DISTINCT id) AS n FROM user_messages GROUP BY username"
+ACTIVE_USERS_SQL = f"SELECT * FROM ({POSTS_PER_USER_SQL}) WHERE n > 50"
+USER_TOTALS_SQL = (f"SELECT count(*) AS users, CAST(count_if(n > 50) AS BIGINT) AS active "
+                   f"FROM ({POSTS_PER_USER_SQL})")
+LISTED_USER_POSTS_SQL = f"""
+SELECT l.symbol AS username, count(DISTINCT u.id) AS n
+FROM (SELECT DISTINCT nullif(lower(regexp_replace(line, '^\\s+|\\s+$', '', 'g')), '') AS symbol
+      FROM user_lists WHERE list_name = '{USER_LIST}') l
+JOIN user_messages u ON lower(u.username) = l.symbol
+GROUP BY l.symbol"""
+ACTIVITY_RANKS_SQL = f"""
+SELECT kind, name, n, CAST(row_number() OVER (PARTITION BY kind ORDER BY n, name COLLATE C) AS INTEGER) AS rank
+FROM (SELECT 'symbol' AS kind, symbol AS name, n FROM ({POSTS_PER_SYMBOL_SQL}) WHERE n > 100
+      UNION ALL SELECT 'user', username, n FROM ({POSTS_PER_USER_SQL}))"""
+CROSS_POSTED_SQL = """
+SELECT id, count(DISTINCT symbol) AS n_symbols, list_sort(list(DISTINCT symbol)) AS symbols
+FROM messages GROUP BY id HAVING count(DISTINCT symbol) >= 2"""

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tickerpulse.operators import gaps, market, quality
 from tickerpulse.operators import sentiment as senti
-from tickerpulse.plans.common import posts, table
+from tickerpulse.plans.common import DEFAULT_BARS_SQL, posts, table, utc_day_sql
+from tickerpulse.plans.gaps import COVERAGE_WINDOWS_SQL
+from tickerpulse.plans.sentiment import ROLLING_INDEX_SQL, SESSION_DAY_INDEX_SQL
 from tickerpulse.sources.messages import post_symbols
 from tickerpulse.sources.prices import DEFAULT_END, DEFAULT_START, daily_bars
 from tickerpulse.sources.prices import project_prices as drop_high_low
@@ -101,3 +103,59 @@ def series_preview(spark: SparkSession, root: str) -> DataFrame:
 def price_quality(spark: SparkSession, root: str) -> DataFrame:
     """Daily bars that returns and joins cannot trust, with the issue."""
     return quality.price_quality(table(spark, root, "prices"))
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+BARS_IN_RANGE_SQL = f"SELECT symbol, day, open, high, low, close, volume FROM ({DEFAULT_BARS_SQL})"
+OPEN_CLOSE_VOLUME_SQL = f"SELECT symbol, day, open, close, volume FROM ({DEFAULT_BARS_SQL})"
+
+_RETURN_SQL = ("CASE WHEN lead(open, 1) OVER w <> 0 THEN (lead(close, 7) OVER w - lead(open, 1) OVER w) "
+               "/ lead(open, 1) OVER w END")
+SEVEN_DAY_RETURNS_SQL = f"""
+SELECT symbol, day, open, close, {_RETURN_SQL} AS return_7d
+FROM ({DEFAULT_BARS_SQL}) WINDOW w AS (PARTITION BY symbol ORDER BY day)"""
+LAST_FIVE_RETURNS_SQL = f"""
+SELECT symbol, day, k, open, close, return_7d FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY symbol ORDER BY day DESC) AS INTEGER) AS k
+  FROM ({SEVEN_DAY_RETURNS_SQL})) WHERE k <= 5"""
+OPEN_TO_CLOSE_SQL = (f"SELECT symbol, day, CASE WHEN open <> 0 THEN (close - open) / open END AS change "
+                     f"FROM ({DEFAULT_BARS_SQL})")
+NEXT_ROW_CHANGE_SQL = f"""
+SELECT symbol, day, change,
+       CASE WHEN lead(day) OVER w IS NULL THEN change ELSE lead(change) OVER w END AS next_change
+FROM ({OPEN_TO_CLOSE_SQL}) WINDOW w AS (PARTITION BY symbol ORDER BY day)"""
+RETURNS_BESIDE_SENTIMENT_SQL = f"""
+SELECT f.symbol, f.day, f.return_7d, r.sentiment_3d, r.sentiment_7d
+FROM ({SEVEN_DAY_RETURNS_SQL}) f
+LEFT JOIN ({ROLLING_INDEX_SQL}) r ON r.symbol = f.symbol AND r.day = f.day
+WHERE f.symbol IN (SELECT symbol FROM messages)"""
+RETURN_SENTIMENT_CORR_SQL = f"""
+SELECT symbol, CAST(count_if(sentiment_7d IS NOT NULL AND return_7d IS NOT NULL) AS BIGINT) AS n_pairs,
+       CASE WHEN count_if(sentiment_7d IS NOT NULL AND return_7d IS NOT NULL) >= 3
+             AND var_pop(CASE WHEN return_7d IS NOT NULL THEN sentiment_7d END) > 0
+             AND var_pop(CASE WHEN sentiment_7d IS NOT NULL THEN return_7d END) > 0
+            THEN corr(sentiment_7d, return_7d) END AS corr
+FROM ({RETURNS_BESIDE_SENTIMENT_SQL}) GROUP BY symbol"""
+TRADING_DAY_INDEX_SQL = f"""
+SELECT b.symbol, b.day, s.bullish, s.bearish,
+       CASE WHEN lead(b.day) OVER (PARTITION BY b.symbol ORDER BY b.day) IS NULL THEN 0.0
+            ELSE s.sentiment END AS sentiment
+FROM ({DEFAULT_BARS_SQL}) b
+LEFT JOIN ({SESSION_DAY_INDEX_SQL}) s ON s.symbol = b.symbol AND s.day = b.day
+WHERE b.symbol IN (SELECT symbol FROM messages)"""
+_ALL_BARS_SQL = DEFAULT_BARS_SQL.replace(
+    "AND day BETWEEN DATE '2015-06-01' AND DATE '2017-06-21'", "")
+COVERED_BARS_SQL = f"""
+SELECT b.symbol, b.day, b.open, b.close, b.volume
+FROM ({_ALL_BARS_SQL}) b JOIN ({COVERAGE_WINDOWS_SQL}) c ON c.symbol = b.symbol
+WHERE c.start_ts IS NOT NULL AND c.end_ts IS NOT NULL
+  AND b.day BETWEEN {utc_day_sql('c.start_ts')} AND {utc_day_sql('c.end_ts')}"""
+PRICES_AND_INDEX_SQL = f"""
+SELECT coalesce(p.symbol, s.symbol) AS symbol, coalesce(p.day, s.day) AS day, p.open, p.close, p.volume,
+       s.bullish, s.bearish, s.sentiment
+FROM ({COVERED_BARS_SQL}) p FULL OUTER JOIN ({SESSION_DAY_INDEX_SQL}) s
+  ON s.symbol = p.symbol AND s.day = p.day"""
+FIRST_TWENTY_DAYS_SQL = f"""
+SELECT symbol, day, n, open, close, volume, bullish, bearish, sentiment FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY symbol ORDER BY day) AS INTEGER) AS n
+  FROM ({PRICES_AND_INDEX_SQL})) WHERE n <= 20"""

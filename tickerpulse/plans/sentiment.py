@@ -9,7 +9,7 @@ from tickerpulse.functions import calendar_day as calendar_day_of
 from tickerpulse.functions import is_tagged, parse_created_at as parse_time, sentiment_label
 from tickerpulse.functions import session_day as session_day_of
 from tickerpulse.operators import sentiment as ops
-from tickerpulse.plans.common import posts
+from tickerpulse.plans.common import DISTINCT_POSTS_SQL, posts, utc_day_sql
 from tickerpulse.sources.messages import distinct_posts
 
 
@@ -75,3 +75,49 @@ def approx_daily_posters(spark: SparkSession, root: str) -> DataFrame:
     """Session-day counts with an estimate of distinct authors."""
     return ops.daily_posters(posts(spark, root)).select(
         "symbol", "day", "bullish", "bearish", F.col("posters").cast("long"))
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+_LABEL_SQL = ("CASE WHEN lower(sentiment_class) = 'bullish' THEN 'bullish' "
+              "WHEN lower(sentiment_class) = 'bearish' THEN 'bearish' ELSE 'neither' END")
+
+PARSED_TIMES_SQL = f"SELECT symbol, id, created_at, ts FROM ({DISTINCT_POSTS_SQL})"
+CALENDAR_DAYS_SQL = f"SELECT symbol, id, {utc_day_sql('ts')} AS day FROM ({DISTINCT_POSTS_SQL})"
+SESSION_DAYS_SQL = f"SELECT symbol, id, {utc_day_sql('ts', 12)} AS day FROM ({DISTINCT_POSTS_SQL})"
+POST_LABELS_SQL = f"SELECT symbol, id, {_LABEL_SQL} AS label FROM ({DISTINCT_POSTS_SQL})"
+TAGGED_POSTS_SQL = (f"SELECT symbol, id, sentiment_class FROM ({DISTINCT_POSTS_SQL}) "
+                    "WHERE sentiment_class IS NOT NULL")
+
+
+def _counts_sql(cutoff_hour: int) -> str:
+    return f"""
+SELECT symbol, {utc_day_sql('ts', cutoff_hour)} AS day,
+       CAST(count_if(lower(sentiment_class) = 'bullish') AS BIGINT) AS bullish,
+       CAST(count_if(lower(sentiment_class) = 'bearish') AS BIGINT) AS bearish
+FROM ({DISTINCT_POSTS_SQL})
+WHERE ts IS NOT NULL AND lower(sentiment_class) IN ('bullish', 'bearish')
+GROUP BY 1, 2"""
+
+
+CALENDAR_DAY_COUNTS_SQL = _counts_sql(0)
+SESSION_DAY_COUNTS_SQL = _counts_sql(12)
+SESSION_DAY_INDEX_SQL = f"""
+SELECT symbol, day, bullish, bearish, ln((1.0 + bullish) / (1.0 + bearish)) AS sentiment
+FROM ({SESSION_DAY_COUNTS_SQL})"""
+
+
+def _rolling_sql(k: int) -> str:
+    frame = f"OVER (PARTITION BY symbol ORDER BY day ROWS BETWEEN {k - 1} PRECEDING AND CURRENT ROW)"
+    return (f"CASE WHEN count(*) {frame} = {k} THEN ln((1.0 + sum(bullish) {frame}) / "
+            f"(1.0 + sum(bearish) {frame})) END AS sentiment_{k}d")
+
+
+ROLLING_INDEX_SQL = f"""
+SELECT symbol, day, bullish, bearish, {_rolling_sql(1)}, {_rolling_sql(3)}, {_rolling_sql(7)}
+FROM ({SESSION_DAY_COUNTS_SQL})"""
+
+WHOLE_HISTORY_INDEX_SQL = f"""
+SELECT symbol, bullish, bearish, ln((1.0 + bullish) / (1.0 + bearish)) AS sentiment FROM (
+  SELECT symbol, CAST(count_if(lower(sentiment_class) = 'bullish') AS BIGINT) AS bullish,
+         CAST(count_if(lower(sentiment_class) = 'bearish') AS BIGINT) AS bearish
+  FROM ({DISTINCT_POSTS_SQL}) WHERE lower(sentiment_class) IN ('bullish', 'bearish') GROUP BY symbol)"""
