@@ -25,16 +25,23 @@ def invalid_messages(posts: DataFrame) -> DataFrame:
     case (so ' Bullish' and Neutral).  ``repeated``: the key is stored more than
     once.  Clean posts give no row.
     """
-    keyed = posts.groupBy("symbol", "id").agg(
+    cls = F.col("sentiment_class")
+    flagged = posts.select(
+        "symbol", "id",
+        parse_created_at("created_at").isNull().alias("_bad_time"),
+        cls.isNull().alias("_untagged"),
+        (cls.isNotNull() & ~F.lower(cls).isin(BULLISH, BEARISH)).alias("_unknown"),
+    )
+    # Flags are computed per row (copies agree), so the aggregate buffer is
+    # fixed-width and runs as a hash aggregate.
+    keyed = flagged.groupBy("symbol", "id").agg(
         F.count(F.lit(1)).alias("_copies"),
-        F.first("created_at").alias("created_at"),
-        F.first("sentiment_class").alias("sentiment_class"),
+        *[F.first(c).alias(c) for c in ("_bad_time", "_untagged", "_unknown")],
     )
-    cls = F.col("sentiment_class")
     issues = _issues(
-        ("bad_time", parse_created_at("created_at").isNull()),
-        ("untagged", cls.isNull()),
-        ("unknown_class", cls.isNotNull() & ~F.lower(cls).isin(BULLISH, BEARISH)),
+        ("bad_time", F.col("_bad_time")),
+        ("untagged", F.col("_untagged")),
+        ("unknown_class", F.col("_unknown")),
         ("repeated", F.col("_copies") > 1),
     )
     return keyed.select("symbol", "id", F.explode(issues).alias("issue"))

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.functions import (
-    BEARISH,
     BULLISH,
     NEITHER,
     bullishness,
@@ -29,24 +28,27 @@ ROLLING_WINDOWS = (1, 3, 7)
 
 def labelled_posts(posts: DataFrame, cutoff_hour: int = SESSION_CUTOFF_HOUR,
                    *columns: str) -> DataFrame:
-    """Distinct bullish or bearish posts with a parsed time, with ``day`` and ``label``."""
+    """Distinct bullish or bearish posts with a parsed time, with ``day`` and ``bullish``.
+
+    ``bullish`` is a boolean (false means bearish), so the de-duplication
+    buffer stays fixed-width and runs as a hash aggregate.
+    """
+    label = sentiment_label("sentiment_class")
     labelled = posts.select(
         "symbol", "id",
         utc_day(parse_created_at("created_at"), cutoff_hour).alias("day"),
-        sentiment_label("sentiment_class").alias("label"),
+        (label == BULLISH).alias("bullish"),
         *columns,
-    )
+    ).where(label != NEITHER)
     # The cheap label filter runs before the shuffle; the day filter runs after
     # it, so the time is parsed once per row.
-    return (labelled.where(F.col("label") != NEITHER)
-            .dropDuplicates(["symbol", "id"])
-            .where(F.col("day").isNotNull()))
+    return labelled.dropDuplicates(["symbol", "id"]).where(F.col("day").isNotNull())
 
 
-def _count_labels() -> list:
+def label_counts() -> list:
     return [
-        F.count_if(F.col("label") == BULLISH).alias("bullish"),
-        F.count_if(F.col("label") == BEARISH).alias("bearish"),
+        F.count_if(F.col("bullish")).alias("bullish"),
+        F.count_if(~F.col("bullish")).alias("bearish"),
     ]
 
 
@@ -56,7 +58,7 @@ def daily_counts(posts: DataFrame, cutoff_hour: int = SESSION_CUTOFF_HOUR) -> Da
     ``cutoff_hour=12`` gives session days (12:00 UTC to 12:00 UTC); ``0`` gives
     UTC calendar days.
     """
-    return labelled_posts(posts, cutoff_hour).groupBy("symbol", "day").agg(*_count_labels())
+    return labelled_posts(posts, cutoff_hour).groupBy("symbol", "day").agg(*label_counts())
 
 
 def with_index(counts: DataFrame, bullish: str = "bullish", bearish: str = "bearish",
@@ -90,10 +92,11 @@ def rolling_sentiment(counts: DataFrame, windows: Sequence[int] = ROLLING_WINDOW
 
 def symbol_bullishness(posts: DataFrame) -> DataFrame:
     """Counts and index per symbol over its whole history, parsed time or not."""
-    labelled = (posts.select("symbol", "id", sentiment_label("sentiment_class").alias("label"))
-                .where(F.col("label") != NEITHER)
+    label = sentiment_label("sentiment_class")
+    labelled = (posts.select("symbol", "id", (label == BULLISH).alias("bullish"))
+                .where(label != NEITHER)
                 .dropDuplicates(["symbol", "id"]))
-    return with_index(labelled.groupBy("symbol").agg(*_count_labels()))
+    return with_index(labelled.groupBy("symbol").agg(*label_counts()))
 
 
 def daily_posters(posts: DataFrame, cutoff_hour: int = SESSION_CUTOFF_HOUR,
@@ -105,4 +108,4 @@ def daily_posters(posts: DataFrame, cutoff_hour: int = SESSION_CUTOFF_HOUR,
     """
     labelled = labelled_posts(posts, cutoff_hour, "user_id")
     return labelled.groupBy("symbol", "day").agg(
-        *_count_labels(), F.approx_count_distinct("user_id", rsd).alias("posters"))
+        *label_counts(), F.approx_count_distinct("user_id", rsd).alias("posters"))

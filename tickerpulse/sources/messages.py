@@ -38,11 +38,14 @@ def only_symbols(posts: DataFrame, symbols: DataFrame) -> DataFrame:
 def distinct_posts(posts: DataFrame, *columns: str) -> DataFrame:
     """One row per ``(symbol, id)``, keeping ``columns``.
 
-    Rows sharing a key are copies, so any one stands.  Projecting first keeps the
-    shuffle narrow; the partial aggregate drops copies before the exchange.
+    Rows sharing a key are copies, so any one stands, and a ``distinct`` over
+    the kept columns gives one row per key.  It runs as a hash aggregate even
+    for text columns (keeping text beside a key would need a sort-based
+    aggregate); projecting first keeps the shuffle narrow, and the partial
+    aggregate drops copies before the exchange.
     """
     keep = ["symbol", "id", *[c for c in columns if c not in ("symbol", "id")]]
-    return posts.select(*keep).dropDuplicates(["symbol", "id"])
+    return posts.select(*keep).distinct()
 
 
 def timed_posts(posts: DataFrame, *columns: str) -> DataFrame:

@@ -19,7 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerpulse.functions import is_tagged
-from tickerpulse.operators.sentiment import SESSION_CUTOFF_HOUR, daily_counts, labelled_posts
+from tickerpulse.operators.sentiment import (
+    SESSION_CUTOFF_HOUR,
+    daily_counts,
+    label_counts,
+    labelled_posts,
+)
 from tickerpulse.sources.messages import store_keys
 from tickerpulse.sources.responses import flatten_responses
 from tickerpulse.streaming.ingest import response_stream
@@ -40,9 +45,7 @@ def start_session_counts(spark: SparkSession, source_dir: str, store: DataFrame,
     fresh = (flat.where(is_tagged("sentiment_class"))
              .join(store_keys(store), ["symbol", "id"], "left_anti"))
     labelled = labelled_posts(fresh, cutoff_hour)
-    counts = labelled.groupBy("symbol", "day").agg(
-        F.count_if(F.col("label") == "bullish").alias("bullish"),
-        F.count_if(F.col("label") == "bearish").alias("bearish"))
+    counts = labelled.groupBy("symbol", "day").agg(*label_counts())
 
     spark.createDataFrame([], CHANGELOG_SCHEMA).write.mode("append").parquet(changelog)
 
