@@ -39,14 +39,27 @@ def new_posts(flat: DataFrame, store: DataFrame) -> DataFrame:
     tagged = flat.where(is_tagged("sentiment_class"))
     first = tagged.groupBy("symbol", "id").agg(
         F.min_by(F.struct(*POST_FIELDS), F.struct("fetched_at", "response_id", "pos")).alias("_p"))
-    fresh = first.join(store_keys(store), ["symbol", "id"], "left_anti")
+    fresh = first.join(seen_keys(first, store), ["symbol", "id"], "left_anti")
     return fresh.select("symbol", "id", *[F.col(f"_p.{c}").alias(c) for c in POST_FIELDS])
 
 
+def seen_keys(candidates: DataFrame, store: DataFrame) -> DataFrame:
+    """The store keys that also occur among ``candidates`` (a frame with ``symbol, id``).
+
+    The store is the streamed side of a semi-join whose build side is the
+    batch's keys: when the batch is small, adaptive execution broadcasts it and
+    the store is filtered where it is read (no shuffle of the store), and a
+    symbol-partitioned store gets dynamic partition pruning.  A large batch
+    falls back to a shuffle join on the full key.
+    """
+    keys = candidates.select("symbol", "id")
+    return store_keys(store).join(keys, ["symbol", "id"], "left_semi")
+
+
 def _flag_stored(elements: DataFrame, store: DataFrame) -> DataFrame:
     """Add ``in_store``: whether the element's ``(symbol, id)`` is in the store."""
     keys = elements.select("symbol", "id").distinct()
-    stored = keys.join(store_keys(store), ["symbol", "id"], "left_semi")
+    stored = seen_keys(keys, store).distinct()
     return (elements.join(stored.withColumn("in_store", F.lit(True)), ["symbol", "id"], "left")
             .withColumn("in_store", F.coalesce("in_store", F.lit(False))))
 
