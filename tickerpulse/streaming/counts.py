@@ -47,7 +47,10 @@ def start_session_counts(spark: SparkSession, source_dir: str, store: DataFrame,
     labelled = labelled_posts(fresh, cutoff_hour)
     counts = labelled.groupBy("symbol", "day").agg(*label_counts())
 
-    spark.createDataFrame([], CHANGELOG_SCHEMA).write.mode("append").parquet(changelog)
+    empty = spark.range(0).select(
+        *[F.lit(None).cast(t).alias(n) for n, t in
+          (f.split(" ") for f in CHANGELOG_SCHEMA.split(", "))])
+    empty.write.mode("append").parquet(changelog)
 
     def log(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(changelog)

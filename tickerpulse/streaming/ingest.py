@@ -37,7 +37,8 @@ def response_stream(spark: SparkSession, source_dir: str, file_glob: str | None
 
 def ensure_store(spark: SparkSession, path: str) -> None:
     """Create an empty store folder at ``path`` if none is there yet (appends nothing)."""
-    empty = spark.createDataFrame([], schemas.STORE)
+    empty = spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name)
+                                    for f in schemas.STORE.fields])
     empty.write.mode("append").partitionBy("symbol").parquet(path)
 
 
@@ -51,15 +52,21 @@ def store_view(spark: SparkSession, store_path: str, base: DataFrame | None = No
 
 def _ingest_batch(spark: SparkSession, store_path: str, base: DataFrame | None):
     def run(batch: DataFrame, batch_id: int) -> None:
-        flat = flatten_responses(batch)
-        bounds = flat.agg(F.min("id"), F.max("id")).first()
-        if bounds is None or bounds[0] is None:
-            return
-        # Only keys inside the batch's id range can collide; the range filter is
-        # pushed into the store scan and skips row groups by their id statistics.
-        store = store_view(spark, store_path, base).where(F.col("id").between(bounds[0], bounds[1]))
-        fresh = new_posts(flat, store)
-        write_store(fresh, store_path, mode="append")
+        # The flattened batch is read three times (bounds, candidates, keys), so
+        # it is cached for the micro-batch; lost blocks recompute from the files.
+        flat = flatten_responses(batch).persist()
+        try:
+            bounds = flat.agg(F.min("id"), F.max("id")).first()
+            if bounds is None or bounds[0] is None:
+                return
+            # Only keys inside the batch's id range can collide; the range filter
+            # is pushed into the store scan and skips row groups by their id
+            # statistics.
+            store = store_view(spark, store_path, base).where(
+                F.col("id").between(bounds[0], bounds[1]))
+            write_store(new_posts(flat, store), store_path, mode="append")
+        finally:
+            flat.unpersist()
     return run
 
 
