@@ -404,3 +404,40 @@ def test_price_quality(spark, data):
             rows.append((*k, "out_of_range"))
     exp = pd.DataFrame(rows, columns=["symbol", "day", "issue"])
     assert_same_rows(market.price_quality(spark, data), exp, ["symbol", "day", "issue"])
+
+
+def test_sentiment_surprise(spark, data):
+    import statistics
+    d = brute.daily_sentiment(data).sort_values(["symbol", "day"])
+    rows = []
+    for sym, g in d.groupby("symbol"):
+        vals = list(g.sentiment)
+        for i, (day, s) in enumerate(zip(g.day, vals)):
+            z = None
+            if i >= 20:
+                prior = vals[i - 20:i]
+                sd = statistics.stdev(prior)
+                if sd > 0:
+                    z = (s - statistics.mean(prior)) / sd
+            rows.append((sym, day, s, z))
+    exp = pd.DataFrame(rows, columns=["symbol", "day", "sentiment", "surprise"])
+    assert_same_rows(sentiment.sentiment_surprise(spark, data), exp, ["symbol", "day"], tol=1e-7)
+
+
+def test_user_hit_rate(spark, data):
+    f = brute.forward_return(data)
+    ret = {(s, d): r for s, d, r in zip(f.symbol, f.day, f.return_7d) if r is not None and not pd.isna(r)}
+    calls: dict = {}
+    for r in brute.with_time(brute.distinct_posts(data)).itertuples():
+        lab = brute.label(r.sentiment_class)
+        if r.ts is None or lab == "neither" or r.username is None:
+            continue
+        key = (r.symbol, brute.utc_date(r.ts, 12))
+        if key not in ret:
+            continue
+        hit = (lab == "bullish" and ret[key] > 0) or (lab == "bearish" and ret[key] < 0)
+        c, h = calls.get(r.username, (0, 0))
+        calls[r.username] = (c + 1, h + hit)
+    exp = pd.DataFrame([(u, c, h, h / c) for u, (c, h) in calls.items()],
+                       columns=["username", "calls", "hits", "hit_rate"])
+    assert_same_rows(market.user_hit_rate(spark, data), exp, ["username"])

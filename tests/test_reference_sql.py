@@ -59,6 +59,8 @@ CASES = {
     "prices_in_coverage": (market.prices_in_coverage, market.COVERED_BARS_SQL, ["symbol", "day"]),
     "price_sentiment_outer": (market.price_sentiment_outer, market.PRICES_AND_INDEX_SQL, ["symbol", "day"]),
     "series_preview": (market.series_preview, market.FIRST_TWENTY_DAYS_SQL, ["symbol", "day"]),
+    "user_hit_rate": (market.user_hit_rate, market.USER_HIT_RATE_SQL, ["username"]),
+    "sentiment_surprise": (sentiment.sentiment_surprise, sentiment.SENTIMENT_SURPRISE_SQL, ["symbol", "day"]),
 }
 
 

@@ -127,3 +127,24 @@ def return_sentiment_correlation(joined: DataFrame, days: int = FORWARD_DAYS,
           & F.col("_corr").isNotNull() & ~F.isnan("_corr"))
     corr = F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_corr"))))
     return agg.select("symbol", "n_pairs", corr.alias("corr"))
+
+
+def user_hit_rate(labelled: DataFrame, returns: DataFrame, days: int = FORWARD_DAYS) -> DataFrame:
+    """How often each author's bullish or bearish calls were followed by a return of that sign.
+
+    ``labelled`` holds distinct timed posts with ``symbol``, ``day`` (session
+    day), ``bullish`` (boolean) and ``username``; ``returns`` is a forward-return
+    frame.  A call counts when its session day is a trading day with a known
+    return; it is a hit when a bullish call meets a positive return or a bearish
+    call a negative one.  The returns side has one row per symbol and trading
+    day, and the per-user aggregate merges map-side, so a prolific account never
+    gathers its posts in one task.
+    """
+    ret = F.col(f"return_{days}d")
+    calls = labelled.join(returns.where(ret.isNotNull()).select("symbol", "day", ret.alias("_ret")),
+                          ["symbol", "day"], "inner")
+    hit = (F.col("bullish") & (F.col("_ret") > 0)) | (~F.col("bullish") & (F.col("_ret") < 0))
+    agg = (calls.where(F.col("username").isNotNull())
+           .groupBy("username").agg(F.count(F.lit(1)).alias("calls"), F.count_if(hit).alias("hits")))
+    return agg.select("username", "calls", "hits",
+                      (F.col("hits") / F.col("calls")).alias("hit_rate"))

@@ -109,3 +109,22 @@ def daily_posters(posts: DataFrame, cutoff_hour: int = SESSION_CUTOFF_HOUR,
     labelled = labelled_posts(posts, cutoff_hour, "user_id")
     return labelled.groupBy("symbol", "day").agg(
         *label_counts(), F.approx_count_distinct("user_id", rsd).alias("posters"))
+
+
+SURPRISE_LOOKBACK = 20
+
+
+def sentiment_surprise(daily: DataFrame, lookback: int = SURPRISE_LOOKBACK) -> DataFrame:
+    """How unusual each day's index is against the symbol's previous ``lookback`` days.
+
+    ``surprise`` is the day's index minus the mean of the previous ``lookback``
+    observed days, in units of their sample standard deviation; NULL until that
+    many earlier days exist or when they are all equal.  The window runs over a
+    symbol's daily rows, which the calendar bounds.
+    """
+    prior = Window.partitionBy("symbol").orderBy("day").rowsBetween(-lookback, -1)
+    n = F.count(F.lit(1)).over(prior)
+    mean = F.avg("sentiment").over(prior)
+    sd = F.stddev_samp("sentiment").over(prior)
+    surprise = F.when((n == lookback) & (sd > 0), (F.col("sentiment") - mean) / sd)
+    return daily.select("symbol", "day", "sentiment", surprise.alias("surprise"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickerpulse.operators import gaps, market, quality
 from tickerpulse.operators import sentiment as senti
-from tickerpulse.plans.common import DEFAULT_BARS_SQL, posts, table, utc_day_sql
+from tickerpulse.plans.common import DEFAULT_BARS_SQL, DISTINCT_POSTS_SQL, posts, table, utc_day_sql
 from tickerpulse.plans.gaps import COVERAGE_WINDOWS_SQL
 from tickerpulse.plans.sentiment import ROLLING_INDEX_SQL, SESSION_DAY_INDEX_SQL
 from tickerpulse.sources.messages import post_symbols
@@ -159,3 +159,21 @@ FIRST_TWENTY_DAYS_SQL = f"""
 SELECT symbol, day, n, open, close, volume, bullish, bearish, sentiment FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY symbol ORDER BY day) AS INTEGER) AS n
   FROM ({PRICES_AND_INDEX_SQL})) WHERE n <= 20"""
+
+
+def user_hit_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per author: bullish/bearish calls on trading days, and how many the 7-day return confirmed."""
+    labelled = senti.labelled_posts(posts(spark, root), senti.SESSION_CUTOFF_HOUR, "username")
+    return market.user_hit_rate(labelled, market.forward_return(_bars(spark, root)))
+
+
+USER_HIT_RATE_SQL = f"""
+SELECT username, count(*) AS calls,
+       CAST(count_if((bull AND r > 0) OR (NOT bull AND r < 0)) AS BIGINT) AS hits,
+       count_if((bull AND r > 0) OR (NOT bull AND r < 0)) / count(*) AS hit_rate
+FROM (SELECT p.username, lower(p.sentiment_class) = 'bullish' AS bull, f.return_7d AS r
+      FROM ({DISTINCT_POSTS_SQL}) p
+      JOIN ({SEVEN_DAY_RETURNS_SQL}) f ON f.symbol = p.symbol AND f.day = {utc_day_sql('p.ts', 12)}
+      WHERE p.ts IS NOT NULL AND lower(p.sentiment_class) IN ('bullish', 'bearish')
+        AND f.return_7d IS NOT NULL AND p.username IS NOT NULL)
+GROUP BY username"""

@@ -121,3 +121,16 @@ SELECT symbol, bullish, bearish, ln((1.0 + bullish) / (1.0 + bearish)) AS sentim
   SELECT symbol, CAST(count_if(lower(sentiment_class) = 'bullish') AS BIGINT) AS bullish,
          CAST(count_if(lower(sentiment_class) = 'bearish') AS BIGINT) AS bearish
   FROM ({DISTINCT_POSTS_SQL}) WHERE lower(sentiment_class) IN ('bullish', 'bearish') GROUP BY symbol)"""
+
+
+def sentiment_surprise(spark: SparkSession, root: str) -> DataFrame:
+    """Each session day's index against the symbol's previous 20 days, as a z-score."""
+    return ops.sentiment_surprise(ops.daily_sentiment(posts(spark, root)))
+
+
+SENTIMENT_SURPRISE_SQL = f"""
+SELECT symbol, day, sentiment,
+       CASE WHEN count(*) OVER w = 20 AND stddev_samp(sentiment) OVER w > 0
+            THEN (sentiment - avg(sentiment) OVER w) / stddev_samp(sentiment) OVER w END AS surprise
+FROM ({SESSION_DAY_INDEX_SQL})
+WINDOW w AS (PARTITION BY symbol ORDER BY day ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)"""
