@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tickerpulse.functions import is_tagged
 from tickerpulse.operators.gaps import resume_cursor
 from tickerpulse.operators.sequence import ordered_neighbours
+from tickerpulse.session import reliable_checkpoint
 from tickerpulse.sources.messages import store_keys
 from tickerpulse.sources.responses import flatten_responses, response_sizes
 
@@ -110,9 +111,9 @@ def next_cursor(responses: DataFrame, store: DataFrame) -> DataFrame:
     After a stop at an already-seen post, the resume cursor over the store plus
     the posts just added; otherwise the id of the page's last element.
     """
-    newest = newest_valid_responses(responses).checkpoint()
+    newest = reliable_checkpoint(newest_valid_responses(responses))
     # One page per symbol: small, and read twice below, so it is materialised once.
-    walked = poll_step(responses, store, newest).checkpoint()
+    walked = reliable_checkpoint(poll_step(responses, store, newest))
     summary = walked.groupBy("symbol").agg(
         F.max(F.col("stop_pos").isNotNull()).alias("stopped"),
         F.max_by("id", "pos").alias("last_id"))
@@ -158,7 +159,7 @@ def replay_until_seen(responses: DataFrame, store: DataFrame, max_rounds: int |
         (is_tagged("sentiment_class") & (F.col("in_store") | F.col("repeat"))).alias("blocked"),
     )
     if checkpoint:
-        elements = elements.checkpoint()
+        elements = reliable_checkpoint(elements)
 
     def adds(stops: DataFrame) -> DataFrame:
         joined = elements.join(stops, ["symbol", "step"], "left")
@@ -173,7 +174,7 @@ def replay_until_seen(responses: DataFrame, store: DataFrame, max_rounds: int |
         hit = F.col("tagged") & (F.col("blocked") | (F.col("first_step") < F.col("step")))
         new_stops = known.groupBy("symbol", "step").agg(F.min(F.when(hit, F.col("pos"))).alias("stop"))
         if checkpoint:
-            new_stops = new_stops.checkpoint()
+            new_stops = reliable_checkpoint(new_stops)
         changed = (new_stops.alias("n").join(stops.alias("o"), ["symbol", "step"], "full_outer")
                    .where(~F.col("n.stop").eqNullSafe(F.col("o.stop"))).limit(1).count())
         stops = new_stops

@@ -15,7 +15,7 @@ from tickerpulse.functions import parse_created_at
 from tickerpulse.operators import ingest as ops
 from tickerpulse.operators import quality
 from tickerpulse.plans.common import posts, table
-from tickerpulse.session import work_dir
+from tickerpulse.session import reliable_checkpoint, work_dir
 from tickerpulse.sources import responses as resp
 from tickerpulse.sources.messages import distinct_posts, read_store, write_store
 
@@ -52,7 +52,7 @@ def ingest(spark: SparkSession, responses: DataFrame, store: DataFrame, target:
     if quarantine is not None:
         quarantine_responses(responses, quarantine)
     fresh = ops.new_posts(resp.flatten_responses(responses), store)
-    fresh = fresh.withColumn("ts", parse_created_at("created_at")).checkpoint()
+    fresh = reliable_checkpoint(fresh.withColumn("ts", parse_created_at("created_at")))
     write_store(fresh.drop("ts"), target, mode="append")
     return fresh
 
@@ -110,9 +110,7 @@ def compact_store(store: DataFrame, new_path: str) -> DataFrame:
 
 def dedupe_store(spark: SparkSession, root: str) -> DataFrame:
     """Compact the stored posts so that each (symbol, id) is held once."""
-    base = work_dir(spark, "dedupe_store")
-    write_store(posts(spark, root), f"{base}/store", mode="append")
-    return compact_store(read_store(spark, f"{base}/store"), f"{base}/compacted")
+    return compact_store(posts(spark, root), work_dir(spark, "dedupe_store"))
 
 
 def invalid_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerpulse.plans.common import posts, table
-from tickerpulse.session import work_dir
+from tickerpulse.session import reliable_checkpoint, work_dir
 from tickerpulse.sources.lists import list_symbols
 from tickerpulse.sources.messages import distinct_posts, only_symbols
 from tickerpulse.streaming.counts import current_counts, start_session_counts
@@ -45,7 +45,7 @@ def stream_ingest_watchlist(spark: SparkSession, root: str, list_name: str = WAT
     The list is read once per run and checkpointed, so every micro-batch joins
     the same symbols.
     """
-    symbols = list_symbols(table(spark, root, "watchlists"), list_name).checkpoint()
+    symbols = reliable_checkpoint(list_symbols(table(spark, root, "watchlists"), list_name))
     return _run_ingest(spark, root, "stream_ingest_watchlist", symbols)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -33,3 +33,13 @@ def work_dir(spark: SparkSession, job: str) -> str:
     Nothing is created here; writers create the folder when they first write.
     """
     return f"{checkpoint_root(spark)}/tickerpulse/{job}-{uuid.uuid4().hex}"
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Reliable checkpoints survive the loss of the executors that computed them,
+    unlike local checkpoints.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
