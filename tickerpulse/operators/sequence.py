@@ -8,7 +8,8 @@ Here rows are range-partitioned on ``(group, order...)``: Spark samples the keys
 and splits a large group across several balanced partitions, each a contiguous
 run of the ordering.  Each partition id becomes a *chunk*; neighbours and row
 numbers are computed within ``(group, chunk)`` and then stitched across chunk
-edges with a small per-chunk summary (one row per chunk and group).
+edges with a small per-chunk summary (one row per chunk and group).  The
+chunked rows are checkpointed (eagerly), so calling this runs one job.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerpulse.session import reliable_checkpoint
+
 _CHUNK = "_chunk"
 
 
@@ -32,7 +35,13 @@ def ordered_neighbours(df: DataFrame, group: str, order: Sequence[str],
     """
     order = list(order)
     carried = list(order) + [c for c in carry if c not in order]
-    ranged = df.repartitionByRange(group, *order).withColumn(_CHUNK, F.spark_partition_id())
+    # Chunk ids come from the partition a row lands in, and the chunked rows are
+    # read twice below (rows and per-chunk edges).  They are checkpointed once so
+    # both reads see the same ids whether or not Spark reuses the exchange (the
+    # range sampler is seeded per plan), and so a lost executor cannot renumber
+    # them.
+    ranged = reliable_checkpoint(
+        df.repartitionByRange(group, *order).withColumn(_CHUNK, F.spark_partition_id()))
 
     within = Window.partitionBy(group, _CHUNK).orderBy(*order)
     local = ranged.select(
