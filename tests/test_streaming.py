@@ -93,16 +93,23 @@ def test_session_counts_survive_restart_and_relanded_files(spark, sf001, scratch
     os.makedirs(landing)
     ids = sorted(brute.load(sf001, "responses").response_id)
     half = len(ids) // 2
-    _land(spark, sf001, landing, ids[:half], "first")
     stored = posts(spark, sf001)
-    log, cp = f"{scratch_dir}/log", f"{scratch_dir}/cp"
-    start_session_counts(spark, landing, stored, log, cp).awaitTermination()
+    store, log = f"{scratch_dir}/store", f"{scratch_dir}/log"
+
+    def run_both():
+        start_ingest(spark, landing, store, f"{scratch_dir}/cp-ingest", base=stored).awaitTermination()
+        start_session_counts(spark, store, log, f"{scratch_dir}/cp-counts").awaitTermination()
+
+    _land(spark, sf001, landing, ids[:half], "first")
+    run_both()
     _land(spark, sf001, landing, ids[half:], "second")
-    start_session_counts(spark, landing, stored, log, cp).awaitTermination()
+    run_both()
     once = current_counts(spark, stored, log).toPandas()
+    grown = distinct_posts(store_view(spark, store, stored), *STORE_COLS[2:])
+    from tickerpulse.operators.sentiment import daily_counts
+    assert_same_rows(daily_counts(grown), once, ["symbol", "day"])
 
     # The same responses land again under new file names: counts do not change.
     shutil.copy(f"{landing}/first.parquet", f"{landing}/first-again.parquet")
-    start_session_counts(spark, landing, stored, log, cp).awaitTermination()
-    again = current_counts(spark, stored, log)
-    assert_same_rows(again, once, ["symbol", "day"])
+    run_both()
+    assert_same_rows(current_counts(spark, stored, log), once, ["symbol", "day"])

@@ -26,23 +26,28 @@ SESSION_CUTOFF_HOUR = 12
 ROLLING_WINDOWS = (1, 3, 7)
 
 
-def labelled_posts(posts: DataFrame, cutoff_hour: int = SESSION_CUTOFF_HOUR,
-                   *columns: str) -> DataFrame:
-    """Distinct bullish or bearish posts with a parsed time, with ``day`` and ``bullish``.
+def label_days(posts: DataFrame, cutoff_hour: int = SESSION_CUTOFF_HOUR, *columns: str) -> DataFrame:
+    """Bullish or bearish posts with ``day`` (NULL when the time does not parse) and ``bullish``.
 
-    ``bullish`` is a boolean (false means bearish), so the de-duplication
-    buffer stays fixed-width and runs as a hash aggregate.
+    ``bullish`` is a boolean (false means bearish), so aggregate buffers stay
+    fixed-width and run as hash aggregates.  No de-duplication happens here.
     """
     label = sentiment_label("sentiment_class")
-    labelled = posts.select(
+    return posts.select(
         "symbol", "id",
         utc_day(parse_created_at("created_at"), cutoff_hour).alias("day"),
         (label == BULLISH).alias("bullish"),
         *columns,
     ).where(label != NEITHER)
+
+
+def labelled_posts(posts: DataFrame, cutoff_hour: int = SESSION_CUTOFF_HOUR,
+                   *columns: str) -> DataFrame:
+    """Distinct bullish or bearish posts with a parsed time, with ``day`` and ``bullish``."""
     # The cheap label filter runs before the shuffle; the day filter runs after
     # it, so the time is parsed once per row.
-    return labelled.dropDuplicates(["symbol", "id"]).where(F.col("day").isNotNull())
+    return (label_days(posts, cutoff_hour, *columns)
+            .dropDuplicates(["symbol", "id"]).where(F.col("day").isNotNull()))
 
 
 def label_counts() -> list:

@@ -50,12 +50,16 @@ def stream_ingest_watchlist(spark: SparkSession, root: str, list_name: str = WAT
 
 
 def stream_session_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Session-day counts over the store grown by the streamed responses."""
+    """Session-day counts over the store grown by the streamed responses.
+
+    The ingest stream appends new posts to a store layer; the counting stream
+    follows that layer and keeps the counts in its checkpoint.
+    """
     base_dir = work_dir(spark, "stream_session_counts")
     stored = posts(spark, root)
-    query = start_session_counts(spark, root.rstrip("/"), stored, f"{base_dir}/changelog",
-                                 f"{base_dir}/checkpoint", file_glob=RESPONSES_FILES)
-    query.awaitTermination()
+    store = f"{base_dir}/store"
+    start_ingest(spark, root.rstrip("/"), store, f"{base_dir}/ingest-checkpoint", base=stored,
+                 file_glob=RESPONSES_FILES).awaitTermination()
+    start_session_counts(spark, store, f"{base_dir}/changelog",
+                         f"{base_dir}/counts-checkpoint").awaitTermination()
     return current_counts(spark, stored, f"{base_dir}/changelog")
-
-

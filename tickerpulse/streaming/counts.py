@@ -1,15 +1,16 @@
-"""Live session-day counts as landed responses stream into the store.
+"""Live session-day counts over the posts that stream into the store.
 
-The stream keeps two pieces of state in its checkpoint: the keys of every new
-post already counted (so a post landing twice counts once) and the running
-bullish/bearish counts per symbol and session day.  There is no watermark:
-old posts still update old days.  Each micro-batch appends the counts it
-changed, tagged with the batch id, to a change log; the current value of a day
-is its latest entry.  A re-run of a micro-batch rewrites identical entries, so
-the result is unchanged, and replaying the same files changes no count.
+The ingest stream (:mod:`tickerpulse.streaming.ingest`) appends each new post
+to the store layer once.  This second stream reads the files of that layer as
+they are committed and keeps running bullish/bearish counts per symbol and
+session day in its checkpoint.  Its state is one row per symbol and day, so it
+is bounded by the calendar, and no micro-batch ever reads the whole store.
+There is no watermark: old posts still update old days.
 
-State grows with the number of distinct new posts; on a cluster use the
-RocksDB state store provider so it lives on disk.
+Each micro-batch appends the counts it changed, tagged with the batch id, to a
+change log; the current value of a day is its latest entry.  A re-run of a
+micro-batch rewrites identical entries, and landing the same responses again
+adds no store rows, so no count changes.
 """
 
 from __future__ import annotations
@@ -18,34 +19,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickerpulse.functions import is_tagged
-from tickerpulse.operators.sentiment import (
-    SESSION_CUTOFF_HOUR,
-    daily_counts,
-    label_counts,
-    labelled_posts,
-)
-from tickerpulse.sources.messages import store_keys
-from tickerpulse.sources.responses import flatten_responses
-from tickerpulse.streaming.ingest import response_stream
+from tickerpulse import schemas
+from tickerpulse.operators.sentiment import SESSION_CUTOFF_HOUR, daily_counts, label_counts, label_days
 
 CHANGELOG_SCHEMA = "symbol string, day date, bullish long, bearish long, batch_id long"
 
 
-def start_session_counts(spark: SparkSession, source_dir: str, store: DataFrame, changelog: str,
-                         checkpoint: str, file_glob: str | None = None,
+def start_session_counts(spark: SparkSession, store_path: str, changelog: str, checkpoint: str,
                          cutoff_hour: int = SESSION_CUTOFF_HOUR,
                          available_now: bool = True) -> StreamingQuery:
-    """Start counting the new tagged posts of landed responses per session day.
+    """Start counting the posts appended to the store folder ``store_path``.
 
-    ``store`` is the post store the responses grow (flat layout); its posts are
-    counted by :func:`current_counts`, not by the stream.
+    The folder is the layer written by the ingest stream, in which every key is
+    new and held once; posts stored before it are counted by
+    :func:`current_counts`.
     """
-    flat = flatten_responses(response_stream(spark, source_dir, file_glob))
-    fresh = (flat.where(is_tagged("sentiment_class"))
-             .join(store_keys(store), ["symbol", "id"], "left_anti"))
-    labelled = labelled_posts(fresh, cutoff_hour)
-    counts = labelled.groupBy("symbol", "day").agg(*label_counts())
+    appended = spark.readStream.schema(schemas.STORE).parquet(store_path)
+    counts = (label_days(appended, cutoff_hour).where(F.col("day").isNotNull())
+              .groupBy("symbol", "day").agg(*label_counts()))
 
     empty = spark.range(0).select(
         *[F.lit(None).cast(t).alias(n) for n, t in
@@ -61,15 +52,15 @@ def start_session_counts(spark: SparkSession, source_dir: str, store: DataFrame,
     return writer.start()
 
 
-def current_counts(spark: SparkSession, store: DataFrame, changelog: str,
+def current_counts(spark: SparkSession, base: DataFrame, changelog: str,
                    cutoff_hour: int = SESSION_CUTOFF_HOUR) -> DataFrame:
-    """Session-day counts over the grown store: stored posts plus the streamed ones."""
-    base = daily_counts(store, cutoff_hour)
+    """Session-day counts over the grown store: the base layer plus the streamed posts."""
+    stored = daily_counts(base, cutoff_hour)
     latest = (spark.read.schema(CHANGELOG_SCHEMA).parquet(changelog).groupBy("symbol", "day")
               .agg(F.max_by(F.struct("bullish", "bearish"), "batch_id").alias("_c"))
               .select("symbol", "day", F.col("_c.bullish").alias("s_bull"),
                       F.col("_c.bearish").alias("s_bear")))
-    both = base.join(latest, ["symbol", "day"], "full_outer")
+    both = stored.join(latest, ["symbol", "day"], "full_outer")
     return both.select(
         "symbol", "day",
         (F.coalesce("bullish", F.lit(0)) + F.coalesce("s_bull", F.lit(0))).alias("bullish"),
