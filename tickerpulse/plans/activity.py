@@ -174,3 +174,7 @@ FROM (SELECT 'symbol' AS kind, symbol AS name, n FROM ({POSTS_PER_SYMBOL_SQL}) W
 CROSS_POSTED_SQL = """
 SELECT id, count(DISTINCT symbol) AS n_symbols, list_sort(list(DISTINCT symbol)) AS symbols
 FROM messages GROUP BY id HAVING count(DISTINCT symbol) >= 2"""
+SYMBOL_FORMS_SQL = """
+SELECT raw, nullif(lower(regexp_replace(raw, '^\\s+|\\s+$', '', 'g')), '') AS symbol,
+       upper(nullif(lower(regexp_replace(raw, '^\\s+|\\s+$', '', 'g')), '')) AS display
+FROM (SELECT symbol AS raw FROM prices UNION SELECT line FROM watchlists)"""

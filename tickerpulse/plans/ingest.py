@@ -14,7 +14,7 @@ from tickerpulse import schemas
 from tickerpulse.functions import parse_created_at
 from tickerpulse.operators import ingest as ops
 from tickerpulse.operators import quality
-from tickerpulse.plans.common import posts, table
+from tickerpulse.plans.common import POST_TIME_SQL, posts, table
 from tickerpulse.session import reliable_checkpoint, work_dir
 from tickerpulse.sources import responses as resp
 from tickerpulse.sources.messages import distinct_posts, read_store, write_store
@@ -118,3 +118,49 @@ def invalid_messages(spark: SparkSession, root: str) -> DataFrame:
     path = work_dir(spark, "invalid_messages")
     quality.invalid_messages(posts(spark, root)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).select("symbol", "id", "issue")
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+_VALID_SQL = ("CASE WHEN json_valid(payload) THEN coalesce(json_type(payload, '$.messages') = 'ARRAY', FALSE) "
+              "ELSE FALSE END")
+
+
+def _post_field(path: str) -> str:
+    return f"json_extract_string(payload, '$.messages[' || pos || ']{path}')"
+
+
+RESPONSE_POSTS_SQL = f"""
+SELECT response_id, symbol, CAST(pos AS INTEGER) AS pos,
+       CAST(json_extract(payload, '$.messages[' || pos || '].id') AS BIGINT) AS id,
+       {_post_field('.created_at')} AS created_at, {_post_field('.body')} AS body,
+       {_post_field('.sentiment.class')} AS sentiment_class,
+       {_post_field('.user.username')} AS username,
+       CAST(json_extract(payload, '$.messages[' || pos || '].user.id') AS BIGINT) AS user_id
+FROM (SELECT response_id, symbol, payload,
+             unnest(range(CAST(json_array_length(payload, '$.messages') AS BIGINT))) AS pos
+      FROM responses WHERE {_VALID_SQL})"""
+QUARANTINED_RESPONSES_SQL = f"""
+SELECT response_id, symbol, fetched_at,
+       CASE WHEN json_valid(payload) THEN 'no_messages' ELSE 'invalid_json' END AS reason
+FROM responses WHERE NOT ({_VALID_SQL})"""
+NEW_TAGGED_POSTS_SQL = f"""
+SELECT symbol, id, created_at, body, sentiment_class, username, {POST_TIME_SQL} AS ts FROM (
+  SELECT p.*, row_number() OVER (PARTITION BY p.symbol, p.id ORDER BY r.fetched_at, p.response_id, p.pos) AS k
+  FROM ({RESPONSE_POSTS_SQL}) p JOIN responses r ON r.response_id = p.response_id
+  WHERE p.sentiment_class IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM messages m WHERE m.symbol = p.symbol AND m.id = p.id))
+WHERE k = 1"""
+NEW_POSTS_PER_SYMBOL_SQL = f"""
+SELECT symbol, count(*) AS new_posts, min(id) AS min_id, max(id) AS max_id,
+       min(ts) AS oldest_ts, max(ts) AS newest_ts
+FROM ({NEW_TAGGED_POSTS_SQL}) GROUP BY symbol"""
+POST_ISSUES_SQL = f"""
+WITH p AS (
+  SELECT symbol, id, count(*) AS copies, any_value(created_at) AS created_at,
+         any_value(sentiment['class']) AS sentiment_class
+  FROM messages GROUP BY symbol, id)
+SELECT symbol, id, 'bad_time' AS issue FROM p WHERE {POST_TIME_SQL} IS NULL
+UNION ALL SELECT symbol, id, 'untagged' FROM p WHERE sentiment_class IS NULL
+UNION ALL SELECT symbol, id, 'unknown_class' FROM p
+  WHERE sentiment_class IS NOT NULL AND lower(sentiment_class) NOT IN ('bullish', 'bearish')
+UNION ALL SELECT symbol, id, 'repeated' FROM p WHERE copies > 1"""

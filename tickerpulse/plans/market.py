@@ -177,3 +177,18 @@ FROM (SELECT p.username, lower(p.sentiment_class) = 'bullish' AS bull, f.return_
       WHERE p.ts IS NOT NULL AND lower(p.sentiment_class) IN ('bullish', 'bearish')
         AND f.return_7d IS NOT NULL AND p.username IS NOT NULL)
 GROUP BY username"""
+
+BAR_ISSUES_SQL = """
+WITH b AS (
+  SELECT nullif(lower(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g')), '') AS symbol, day,
+         count(*) AS copies, any_value(open) AS open, any_value(high) AS high, any_value(low) AS low,
+         any_value(close) AS close, any_value(volume) AS volume
+  FROM prices GROUP BY 1, day)
+SELECT symbol, day, 'repeated' AS issue FROM b WHERE copies > 1
+UNION ALL SELECT symbol, day, 'null_open' FROM b WHERE open IS NULL
+UNION ALL SELECT symbol, day, 'null_close' FROM b WHERE close IS NULL
+UNION ALL SELECT symbol, day, 'null_volume' FROM b WHERE volume IS NULL
+UNION ALL SELECT symbol, day, 'zero_open' FROM b WHERE open = 0
+UNION ALL SELECT symbol, day, 'out_of_range' FROM b
+  WHERE coalesce(high < low, FALSE) OR coalesce(open < low OR open > high, FALSE)
+     OR coalesce(close < low OR close > high, FALSE)"""
