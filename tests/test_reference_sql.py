@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from compare import assert_same_rows
 
-from tickerpulse.plans import activity, gaps, ingest, market, pages, sentiment
+from tickerpulse.plans import activity, exports, gaps, ingest, market, pages, sentiment, streams
 
 TABLES = ["messages", "prices", "watchlists", "user_messages", "user_lists", "responses", "symbol_pages"]
 
@@ -71,6 +71,15 @@ CASES = {
     "invalid_responses": (ingest.invalid_responses, ingest.QUARANTINED_RESPONSES_SQL, ["response_id"]),
     "ingest_responses": (ingest.ingest_responses, ingest.NEW_TAGGED_POSTS_SQL, ["symbol", "id"]),
     "ingest_summary": (ingest.ingest_summary, ingest.NEW_POSTS_PER_SYMBOL_SQL, ["symbol"]),
+    "ingest_batch": (ingest.ingest_batch, ingest.POLL_STEP_ADDS_SQL, ["symbol", "id"]),
+    "dedupe_store": (ingest.dedupe_store, ingest.DISTINCT_STORE_ROWS_SQL, ["symbol", "id"]),
+    "export_volume_csv": (exports.export_volume_csv, exports.EXPORTED_VOLUME_SQL, ["symbol", "day"]),
+    "export_sentiment_csv": (exports.export_sentiment_csv, exports.EXPORTED_SENTIMENT_SQL, ["symbol", "day"]),
+    "stream_ingest": (streams.stream_ingest, streams.STREAMED_STORE_SQL, ["symbol", "id"]),
+    "stream_ingest_watchlist": (streams.stream_ingest_watchlist, streams.STREAMED_LIST_STORE_SQL,
+                                ["symbol", "id"]),
+    "stream_session_counts": (streams.stream_session_counts, streams.STREAMED_SESSION_COUNTS_SQL,
+                              ["symbol", "day"]),
     "sentiment_surprise": (sentiment.sentiment_surprise, sentiment.SENTIMENT_SURPRISE_SQL, ["symbol", "day"]),
 }
 
@@ -96,3 +105,17 @@ def test_job_matches_reference_sql(spark, data, name):
     actual = job(spark, data)
     expected = pd.DataFrame(rows, columns=actual.columns, dtype=object)
     assert_same_rows(actual, expected, key, tol=1e-7)
+
+
+KEYLESS = {
+    "write_messages": (ingest.write_messages, ingest.STORE_ROWS_SQL),
+    "export_active_users": (exports.export_active_users, exports.EXPORTED_USER_LINES_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(KEYLESS))
+def test_keyless_job_matches_reference_sql(spark, data, name):
+    job, sql = KEYLESS[name]
+    expected = sorted(map(repr, duck(data).execute(sql).fetchall()))
+    actual = sorted(map(repr, (tuple(r) for r in job(spark, data).collect())))
+    assert actual == expected

@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.operators import activity, sentiment
-from tickerpulse.plans.activity import EXPORT_LIST
+from tickerpulse.plans.activity import (
+    ACTIVE_USERS_SQL,
+    DAILY_VOLUME_SQL,
+    EXPORT_LIST,
+    LIST_SYMBOLS_SQL,
+)
 from tickerpulse.plans.common import posts, table
+from tickerpulse.plans.sentiment import SESSION_DAY_INDEX_SQL
 from tickerpulse.session import work_dir
 from tickerpulse.sources import exports
 from tickerpulse.sources.lists import list_symbols
@@ -36,3 +42,11 @@ def export_active_users(spark: SparkSession, root: str) -> DataFrame:
     active = activity.active_users(activity.user_counts(table(spark, root, "user_messages")))
     exports.write_lines(active.select(F.lower("username").alias("name")), "name", path)
     return exports.read_lines(spark, path)
+
+
+# Reference SQL (DuckDB) for the jobs above: what reads back from the files.
+EXPORTED_VOLUME_SQL = DAILY_VOLUME_SQL
+EXPORTED_SENTIMENT_SQL = f"""
+SELECT symbol, day, sentiment FROM ({SESSION_DAY_INDEX_SQL})
+WHERE symbol IN (SELECT symbol FROM ({LIST_SYMBOLS_SQL}) WHERE list_name = '{EXPORT_LIST}')"""
+EXPORTED_USER_LINES_SQL = f"SELECT lower(username) AS line FROM ({ACTIVE_USERS_SQL})"

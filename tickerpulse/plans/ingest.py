@@ -164,3 +164,25 @@ UNION ALL SELECT symbol, id, 'untagged' FROM p WHERE sentiment_class IS NULL
 UNION ALL SELECT symbol, id, 'unknown_class' FROM p
   WHERE sentiment_class IS NOT NULL AND lower(sentiment_class) NOT IN ('bullish', 'bearish')
 UNION ALL SELECT symbol, id, 'repeated' FROM p WHERE copies > 1"""
+_FLAT_MESSAGES_SQL = """
+SELECT symbol, id, created_at, body, sentiment['class'] AS sentiment_class,
+       "user"['username'] AS username, "user"['id'] AS user_id FROM messages"""
+STORE_ROWS_SQL = _FLAT_MESSAGES_SQL
+DISTINCT_STORE_ROWS_SQL = f"SELECT DISTINCT * FROM ({_FLAT_MESSAGES_SQL})"
+GROWN_STORE_SQL = f"""
+SELECT symbol, id, created_at, body, sentiment_class, username FROM ({DISTINCT_STORE_ROWS_SQL})
+UNION ALL
+SELECT symbol, id, created_at, body, sentiment_class, username FROM ({NEW_TAGGED_POSTS_SQL})"""
+POLL_STEP_ADDS_SQL = f"""
+WITH newest AS (
+  SELECT symbol, arg_max(response_id, (fetched_at, response_id)) AS response_id
+  FROM responses WHERE {_VALID_SQL} GROUP BY symbol),
+e AS (
+  SELECT p.*, p.sentiment_class IS NOT NULL AS tagged,
+         EXISTS (SELECT 1 FROM messages m WHERE m.symbol = p.symbol AND m.id = p.id) AS stored,
+         p.pos > min(p.pos) OVER (PARTITION BY p.response_id, p.id) AS repeat
+  FROM ({RESPONSE_POSTS_SQL}) p WHERE p.response_id IN (SELECT response_id FROM newest)),
+s AS (SELECT *, min(CASE WHEN tagged AND (stored OR repeat) THEN pos END)
+                  OVER (PARTITION BY response_id) AS stop FROM e)
+SELECT symbol, id, pos, created_at, sentiment_class FROM s
+WHERE tagged AND (stop IS NULL OR pos < stop)"""

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerpulse.plans.common import posts, table
+from tickerpulse.plans.activity import LIST_SYMBOLS_SQL
+from tickerpulse.plans.common import POST_TIME_SQL, posts, table, utc_day_sql
+from tickerpulse.plans.ingest import GROWN_STORE_SQL
 from tickerpulse.session import reliable_checkpoint, work_dir
 from tickerpulse.sources.lists import list_symbols
 from tickerpulse.sources.messages import distinct_posts, only_symbols
@@ -63,3 +65,17 @@ def stream_session_counts(spark: SparkSession, root: str) -> DataFrame:
     start_session_counts(spark, store, f"{base_dir}/changelog",
                          f"{base_dir}/counts-checkpoint").awaitTermination()
     return current_counts(spark, stored, f"{base_dir}/changelog")
+
+
+# Reference SQL (DuckDB) for the jobs above: the state each stream maintains.
+STREAMED_STORE_SQL = GROWN_STORE_SQL
+STREAMED_LIST_STORE_SQL = f"""
+SELECT * FROM ({GROWN_STORE_SQL})
+WHERE symbol IN (SELECT symbol FROM ({LIST_SYMBOLS_SQL}) WHERE list_name = '{WATCH_LIST}')"""
+STREAMED_SESSION_COUNTS_SQL = f"""
+SELECT symbol, {utc_day_sql(POST_TIME_SQL, 12)} AS day,
+       CAST(count_if(lower(sentiment_class) = 'bullish') AS BIGINT) AS bullish,
+       CAST(count_if(lower(sentiment_class) = 'bearish') AS BIGINT) AS bearish
+FROM ({GROWN_STORE_SQL})
+WHERE {POST_TIME_SQL} IS NOT NULL AND lower(sentiment_class) IN ('bullish', 'bearish')
+GROUP BY 1, 2"""
