@@ -40,7 +40,7 @@ def invalid_responses(spark: SparkSession, root: str) -> DataFrame:
             .select("response_id", "symbol", "fetched_at", "reason"))
 
 
-def ingest(spark: SparkSession, responses: DataFrame, store: DataFrame, target: str,
+def ingest(responses: DataFrame, store: DataFrame, target: str,
            quarantine: str | None = None) -> DataFrame:
     """Append the new tagged posts of ``responses`` to the store folder ``target``.
 
@@ -60,7 +60,7 @@ def ingest(spark: SparkSession, responses: DataFrame, store: DataFrame, target:
 def ingest_responses(spark: SparkSession, root: str) -> DataFrame:
     """Batch ingest of all landed responses into a new store layer over the stored posts."""
     base = work_dir(spark, "ingest_responses")
-    new = ingest(spark, table(spark, root, "responses"), posts(spark, root), f"{base}/store",
+    new = ingest(table(spark, root, "responses"), posts(spark, root), f"{base}/store",
                  quarantine=f"{base}/quarantine")
     return new.select("symbol", "id", "created_at", "body", "sentiment_class", "username", "ts")
 
