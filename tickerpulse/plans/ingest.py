@@ -173,9 +173,10 @@ GROWN_STORE_SQL = f"""
 SELECT symbol, id, created_at, body, sentiment_class, username FROM ({DISTINCT_STORE_ROWS_SQL})
 UNION ALL
 SELECT symbol, id, created_at, body, sentiment_class, username FROM ({NEW_TAGGED_POSTS_SQL})"""
-POLL_STEP_ADDS_SQL = f"""
+_POLL_WALK_SQL = f"""
 WITH newest AS (
-  SELECT symbol, arg_max(response_id, (fetched_at, response_id)) AS response_id
+  SELECT symbol, arg_max(response_id, (fetched_at, response_id)) AS response_id,
+         arg_max(json_array_length(payload, '$.messages'), (fetched_at, response_id)) AS n_posts
   FROM responses WHERE {_VALID_SQL} GROUP BY symbol),
 e AS (
   SELECT p.*, p.sentiment_class IS NOT NULL AS tagged,
@@ -183,6 +184,33 @@ e AS (
          p.pos > min(p.pos) OVER (PARTITION BY p.response_id, p.id) AS repeat
   FROM ({RESPONSE_POSTS_SQL}) p WHERE p.response_id IN (SELECT response_id FROM newest)),
 s AS (SELECT *, min(CASE WHEN tagged AND (stored OR repeat) THEN pos END)
-                  OVER (PARTITION BY response_id) AS stop FROM e)
+                  OVER (PARTITION BY response_id) AS stop FROM e)"""
+POLL_STEP_ADDS_SQL = f"""{_POLL_WALK_SQL}
 SELECT symbol, id, pos, created_at, sentiment_class FROM s
 WHERE tagged AND (stop IS NULL OR pos < stop)"""
+NEXT_POLL_CURSOR_SQL = f"""{_POLL_WALK_SQL},
+summary AS (SELECT symbol, bool_or(stop IS NOT NULL) AS stopped, arg_max(id, pos) AS last_id
+            FROM s GROUP BY symbol),
+hist AS (
+  SELECT symbol, id, created_at FROM messages
+  WHERE symbol IN (SELECT symbol FROM summary WHERE stopped)
+  UNION ALL
+  SELECT symbol, id, created_at FROM s
+  WHERE tagged AND (stop IS NULL OR pos < stop) AND symbol IN (SELECT symbol FROM summary WHERE stopped)),
+timed AS (SELECT DISTINCT symbol, id, ts FROM (SELECT symbol, id, {POST_TIME_SQL} AS ts FROM hist)
+          WHERE ts IS NOT NULL),
+steps AS (
+  SELECT symbol, id,
+         floor((epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY symbol ORDER BY id))) / 86400000000.0) AS gap,
+         count(*) OVER (PARTITION BY symbol) AS n
+  FROM timed),
+resume AS (
+  SELECT symbol, CASE WHEN max(n) >= 2 THEN coalesce(max(CASE WHEN gap >= 3 THEN id END), min(id)) END AS cursor
+  FROM steps GROUP BY symbol)
+SELECT r.symbol,
+       CAST(CASE WHEN nw.n_posts IS NULL OR nw.n_posts = 0 THEN NULL
+                 WHEN sm.stopped THEN rs.cursor ELSE sm.last_id END AS BIGINT) AS cursor
+FROM (SELECT DISTINCT symbol FROM responses) r
+LEFT JOIN newest nw ON nw.symbol = r.symbol
+LEFT JOIN summary sm ON sm.symbol = r.symbol
+LEFT JOIN resume rs ON rs.symbol = r.symbol"""
