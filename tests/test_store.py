@@ -47,3 +47,26 @@ def test_compaction_leaves_the_old_store_and_holds_each_key_once(spark, sf001, s
     assert compacted.count() == compacted.select("symbol", "id").distinct().count()
     assert read_store(spark, old).count() == before
     assert compacted.columns == schemas.STORE_COLUMNS
+
+
+def test_sentiment_export_writes_one_sorted_file_per_symbol(spark, sf001, scratch_dir):
+    import csv
+    import glob
+
+    from tickerpulse.operators.sentiment import daily_sentiment
+    from tickerpulse.sources.exports import read_sentiment_csv, write_sentiment_csv
+
+    daily = daily_sentiment(posts(spark, sf001))
+    path = f"{scratch_dir}/export"
+    write_sentiment_csv(daily, path)
+    folders = glob.glob(f"{path}/symbol=*")
+    assert len(folders) == daily.select("symbol").distinct().count()
+    for folder in folders:
+        files = glob.glob(f"{folder}/*.csv")
+        assert len(files) == 1
+        with open(files[0], newline="") as fh:
+            rows = list(csv.reader(fh))
+        assert rows[0] == ["date", "Sentiment"]
+        days = [r[0] for r in rows[1:]]
+        assert days == sorted(days)
+    assert read_sentiment_csv(spark, path).count() == daily.count()
