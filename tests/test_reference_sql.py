@@ -73,6 +73,7 @@ CASES = {
     "ingest_summary": (ingest.ingest_summary, ingest.NEW_POSTS_PER_SYMBOL_SQL, ["symbol"]),
     "ingest_batch": (ingest.ingest_batch, ingest.POLL_STEP_ADDS_SQL, ["symbol", "id"]),
     "next_cursor": (ingest.next_cursor, ingest.NEXT_POLL_CURSOR_SQL, ["symbol"]),
+    "scrape_replay": (ingest.scrape_replay, ingest.REPLAYED_ADDS_SQL, ["symbol", "id"]),
     "dedupe_store": (ingest.dedupe_store, ingest.DISTINCT_STORE_ROWS_SQL, ["symbol", "id"]),
     "export_volume_csv": (exports.export_volume_csv, exports.EXPORTED_VOLUME_SQL, ["symbol", "day"]),
     "export_sentiment_csv": (exports.export_sentiment_csv, exports.EXPORTED_SENTIMENT_SQL, ["symbol", "day"]),

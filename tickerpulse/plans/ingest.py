@@ -214,3 +214,36 @@ FROM (SELECT DISTINCT symbol FROM responses) r
 LEFT JOIN newest nw ON nw.symbol = r.symbol
 LEFT JOIN summary sm ON sm.symbol = r.symbol
 LEFT JOIN resume rs ON rs.symbol = r.symbol"""
+REPLAYED_ADDS_SQL = f"""
+WITH RECURSIVE
+steps AS (
+  SELECT response_id, symbol,
+         CAST(row_number() OVER (PARTITION BY symbol ORDER BY fetched_at, response_id) AS INTEGER) AS step
+  FROM responses WHERE {_VALID_SQL}),
+el AS (
+  SELECT p.response_id, p.pos, p.id, p.sentiment_class IS NOT NULL AS tagged,
+         p.pos > min(p.pos) OVER (PARTITION BY p.response_id, p.id) AS repeat
+  FROM ({RESPONSE_POSTS_SQL}) p),
+pages AS (
+  SELECT s.symbol, s.step,
+         coalesce(list({{'pos': e.pos, 'id': e.id, 'tagged': e.tagged, 'repeat': e.repeat}} ORDER BY e.pos)
+                  FILTER (WHERE e.pos IS NOT NULL), []) AS items
+  FROM steps s LEFT JOIN el e ON e.response_id = s.response_id GROUP BY s.symbol, s.step),
+walk(symbol, step, known, added) AS (
+  SELECT s.symbol, 0, coalesce(m.known, CAST([] AS BIGINT[])),
+         CAST([] AS STRUCT(pos INTEGER, id BIGINT, tagged BOOLEAN, repeat BOOLEAN)[])
+  FROM (SELECT DISTINCT symbol FROM steps) s
+  LEFT JOIN (SELECT symbol, list(DISTINCT id) AS known FROM messages GROUP BY symbol) m ON m.symbol = s.symbol
+  UNION ALL
+  SELECT symbol, step, list_concat(known, list_transform(adds, lambda x: x.id)), adds
+  FROM (
+    SELECT symbol, step, known,
+           list_filter(items, lambda x: x.tagged AND (stop IS NULL OR x.pos < stop)) AS adds
+    FROM (
+      SELECT w.symbol, p.step, w.known, p.items,
+             list_min(list_transform(
+                 list_filter(p.items, lambda y: y.tagged AND (list_contains(w.known, y.id) OR y.repeat)),
+                 lambda y: y.pos)) AS stop
+      FROM walk w JOIN pages p ON p.symbol = w.symbol AND p.step = w.step + 1)))
+SELECT symbol, a.id AS id, step, CAST(a.pos AS INTEGER) AS pos
+FROM (SELECT symbol, step, unnest(added) AS a FROM walk WHERE step > 0)"""
