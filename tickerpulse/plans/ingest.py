@@ -51,8 +51,14 @@ def ingest(responses: DataFrame, store: DataFrame, target: str,
     """
     if quarantine is not None:
         quarantine_responses(responses, quarantine)
-    fresh = ops.new_posts(resp.flatten_responses(responses), store)
-    fresh = reliable_checkpoint(fresh.withColumn("ts", parse_created_at("created_at")))
+    # The flattened batch feeds both sides of the store filter; caching it for
+    # the one checkpoint job parses the JSON once.
+    flat = resp.flatten_responses(responses).persist()
+    try:
+        fresh = reliable_checkpoint(
+            ops.new_posts(flat, store).withColumn("ts", parse_created_at("created_at")))
+    finally:
+        flat.unpersist()
     write_store(fresh.drop("ts"), target, mode="append")
     return fresh
 
