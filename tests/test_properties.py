@@ -117,3 +117,48 @@ def test_all_new_ingest_is_idempotent(spark, stored, landed):
     keys = {(r.symbol, r.id) for r in first.collect()}
     assert not keys & {(r.symbol, r.id) for r in store.collect()}
     assert len(keys) == first.count()
+
+
+page = st.lists(st.tuples(st.integers(1, 25), st.booleans()), min_size=0, max_size=8)
+
+
+def landed(spark, pages):
+    """Responses for generated pages of (symbol, [(id, tagged)]), fetched in list order."""
+    import json
+    rows = []
+    for k, (sym, items) in enumerate(pages):
+        msgs = [{"id": pid, "body": "b", "created_at": "Mon, 05 Jun 2017 10:00:00 -0000",
+                 "user": {"id": 1, "username": "u"},
+                 "sentiment": {"class": "Bullish"} if tagged else None} for pid, tagged in items]
+        rows.append((k + 1, sym, BASE + dt.timedelta(minutes=k), json.dumps({"messages": msgs})))
+    return spark.createDataFrame(rows, schemas.RESPONSES)
+
+
+def sequential_replay(stored, pages):
+    known = {}
+    for sym, pid in stored:
+        known.setdefault(sym, set()).add(pid)
+    steps: dict = {}
+    out = set()
+    for sym, items in pages:
+        steps[sym] = steps.get(sym, 0) + 1
+        seen_here: set = set()
+        ids = known.setdefault(sym, set())
+        for pos, (pid, tagged) in enumerate(items):
+            if tagged:
+                if pid in ids or pid in seen_here:
+                    break
+                out.add((sym, pid, steps[sym], pos))
+            seen_here.add(pid)
+        ids |= {pid for (s, pid, st_, _) in out if s == sym and st_ == steps[sym]}
+    return out
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["a", "b"]), page), min_size=1, max_size=10),
+       st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(1, 25)), max_size=10))
+def test_replay_fixed_point_matches_sequential_walk(spark, pages, stored):
+    store = spark.createDataFrame([(s, i, "Mon, 01 May 2017 10:00:00 -0000", None, "Bullish", None, None)
+                                   for s, i in stored], schemas.STORE)
+    got = {tuple(r) for r in ingest.replay_until_seen(landed(spark, pages), store).collect()}
+    assert got == sequential_replay(stored, pages)
