@@ -64,7 +64,13 @@ def _ingest_batch(spark: SparkSession, store_path: str, base: DataFrame | None):
             # statistics.
             store = store_view(spark, store_path, base).where(
                 F.col("id").between(bounds[0], bounds[1]))
-            write_store(new_posts(flat, store), store_path, mode="append")
+            # The range-partitioned write samples its input in a pass of its
+            # own; caching the new posts keeps that pass from redoing the joins.
+            fresh = new_posts(flat, store).persist()
+            try:
+                write_store(fresh, store_path, mode="append")
+            finally:
+                fresh.unpersist()
         finally:
             flat.unpersist()
     return run
