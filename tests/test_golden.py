@@ -271,3 +271,12 @@ def test_invalid_payloads(spark):
     df = spark.createDataFrame(rows, schemas.RESPONSES)
     got = {r.response_id: r.reason for r in invalid_responses(df).collect()}
     assert got == {1: "invalid_json", 2: "no_messages"}
+
+
+def test_plain_text_ticker_list(spark, scratch_dir):
+    from tickerpulse.sources.lists import list_symbols, read_text_list
+    path = f"{scratch_dir}/list.txt"
+    with open(path, "w") as fh:
+        fh.write("NVDA\n  tsla \n\n\tAmd\r\nnvda\n   \n")
+    got = sorted(r.symbol for r in list_symbols(read_text_list(spark, path, "mine"), "mine").collect())
+    assert got == ["amd", "nvda", "tsla"]
