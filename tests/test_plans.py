@@ -57,3 +57,10 @@ def test_scans_are_pruned(spark, sf001):
     assert "ReadSchema: struct<symbol:string,id:bigint,created_at:string,sentiment:struct<class:string>>" in text
     text = plan_text(market.forward_return(spark, sf001))
     assert "LessThanOrEqual(day,2017-06-21)" in text and "GreaterThanOrEqual(day,2015-06-01)" in text
+
+
+def test_store_is_filtered_by_batch_keys_without_a_shuffle(spark, sf001):
+    from tickerpulse.plans import ingest
+    text = plan_text(ingest.ingest_summary(spark, sf001))
+    assert "BroadcastHashJoin LeftSemi BuildRight" in text
+    assert "ReadSchema: struct<symbol:string,id:bigint>" in text
