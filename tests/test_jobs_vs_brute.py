@@ -441,3 +441,20 @@ def test_user_hit_rate(spark, data):
     exp = pd.DataFrame([(u, c, h, h / c) for u, (c, h) in calls.items()],
                        columns=["username", "calls", "hits", "hit_rate"])
     assert_same_rows(market.user_hit_rate(spark, data), exp, ["username"])
+
+
+def test_watchlist_sentiment_panel(spark, data):
+    j = brute.sentiment_vs_returns(data)
+    w = brute.load(data, "watchlists")
+    entries = {(r.list_name, brute.strip_lower(r.line)) for r in w.itertuples() if brute.strip_lower(r.line)}
+    rows = []
+    for list_name in sorted({e[0] for e in entries}):
+        syms = {s for ln, s in entries if ln == list_name}
+        part = j[j.symbol.isin(syms)]
+        for day, g in part.groupby("day"):
+            s3 = [v for v in g.sentiment_3d if v is not None and not pd.isna(v)]
+            r7 = [v for v in g.return_7d if v is not None and not pd.isna(v)]
+            rows.append((list_name, day, len(g), sum(s3) / len(s3) if s3 else None,
+                         sum(r7) / len(r7) if r7 else None))
+    exp = pd.DataFrame(rows, columns=["list_name", "day", "symbols", "mean_sentiment_3d", "mean_return_7d"])
+    assert_same_rows(market.watchlist_sentiment_panel(spark, data), exp, ["list_name", "day"], tol=1e-9)

@@ -60,6 +60,8 @@ CASES = {
     "price_sentiment_outer": (market.price_sentiment_outer, market.PRICES_AND_INDEX_SQL, ["symbol", "day"]),
     "series_preview": (market.series_preview, market.FIRST_TWENTY_DAYS_SQL, ["symbol", "day"]),
     "user_hit_rate": (market.user_hit_rate, market.USER_HIT_RATE_SQL, ["username"]),
+    "watchlist_sentiment_panel": (market.watchlist_sentiment_panel, market.WATCHLIST_PANEL_SQL,
+                                  ["list_name", "day"]),
     "price_quality": (market.price_quality, market.BAR_ISSUES_SQL, ["symbol", "day", "issue"]),
     "invalid_messages": (ingest.invalid_messages, ingest.POST_ISSUES_SQL, ["symbol", "id", "issue"]),
     "normalize_symbol": (activity.normalize_symbol, activity.SYMBOL_FORMS_SQL, ["raw"]),

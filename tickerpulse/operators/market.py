@@ -148,3 +148,19 @@ def user_hit_rate(labelled: DataFrame, returns: DataFrame, days: int = FORWARD_D
            .groupBy("username").agg(F.count(F.lit(1)).alias("calls"), F.count_if(hit).alias("hits")))
     return agg.select("username", "calls", "hits",
                       (F.col("hits") / F.col("calls")).alias("hit_rate"))
+
+
+def watchlist_panel(joined: DataFrame, entries: DataFrame, days: int = FORWARD_DAYS) -> DataFrame:
+    """Per list and trading day, the mean 3-day sentiment and mean forward return of its symbols.
+
+    ``joined`` is a sentiment-against-returns frame and ``entries`` holds
+    ``(list_name, symbol)``.  Means skip NULLs; ``symbols`` counts the list's
+    symbols trading that day.  Lists are small next to the daily series, and
+    the aggregate merges map-side per list and day.
+    """
+    ret = f"return_{days}d"
+    rows = joined.join(entries.select("list_name", "symbol").distinct(), "symbol", "inner")
+    return rows.groupBy("list_name", "day").agg(
+        F.count(F.lit(1)).alias("symbols"),
+        F.avg("sentiment_3d").alias("mean_sentiment_3d"),
+        F.avg(ret).alias(f"mean_{ret}"))

@@ -9,9 +9,17 @@ from pyspark.sql import functions as F
 
 from tickerpulse.operators import gaps, market, quality
 from tickerpulse.operators import sentiment as senti
-from tickerpulse.plans.common import DEFAULT_BARS_SQL, DISTINCT_POSTS_SQL, posts, table, utc_day_sql
+from tickerpulse.plans.common import (
+    DEFAULT_BARS_SQL,
+    DISTINCT_POSTS_SQL,
+    LIST_ENTRIES_SQL,
+    posts,
+    table,
+    utc_day_sql,
+)
 from tickerpulse.plans.gaps import COVERAGE_WINDOWS_SQL
 from tickerpulse.plans.sentiment import ROLLING_INDEX_SQL, SESSION_DAY_INDEX_SQL
+from tickerpulse.sources.lists import list_entries
 from tickerpulse.sources.messages import post_symbols
 from tickerpulse.sources.prices import DEFAULT_END, DEFAULT_START, daily_bars
 from tickerpulse.sources.prices import project_prices as drop_high_low
@@ -192,3 +200,17 @@ UNION ALL SELECT symbol, day, 'zero_open' FROM b WHERE open = 0
 UNION ALL SELECT symbol, day, 'out_of_range' FROM b
   WHERE coalesce(high < low, FALSE) OR coalesce(open < low OR open > high, FALSE)
      OR coalesce(close < low OR close > high, FALSE)"""
+
+
+def watchlist_sentiment_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker list and trading day: mean 3-day sentiment and mean 7-day return of its symbols."""
+    return market.watchlist_panel(_sentiment_vs_returns(spark, root), list_entries(table(spark, root, "watchlists")))
+
+
+WATCHLIST_PANEL_SQL = f"""
+SELECT l.list_name, j.day, count(*) AS symbols, avg(j.sentiment_3d) AS mean_sentiment_3d,
+       avg(j.return_7d) AS mean_return_7d
+FROM ({RETURNS_BESIDE_SENTIMENT_SQL}) j
+JOIN (SELECT DISTINCT list_name, symbol FROM ({LIST_ENTRIES_SQL}) WHERE symbol IS NOT NULL) l
+  ON l.symbol = j.symbol
+GROUP BY l.list_name, j.day"""
