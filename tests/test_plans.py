@@ -25,7 +25,7 @@ BATCH_JOBS = {
         "scan_prices", "project_prices", "forward_return", "forward_return_tail", "intraday_return",
         "next_day_return", "sentiment_vs_returns", "return_sentiment_correlation",
         "trading_day_sentiment", "prices_in_coverage", "price_sentiment_outer", "series_preview",
-        "price_quality", "user_hit_rate")},
+        "price_quality", "user_hit_rate", "watchlist_sentiment_panel")},
     **{n: getattr(pages, n) for n in (
         "extract_stream_ids", "extract_watchers", "top_watched", "stream_id_check")},
 }
