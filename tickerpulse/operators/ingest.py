@@ -10,9 +10,11 @@ Two policies:
   post already stored (or repeated earlier on the page).  Untagged posts are
   skipped and never stop a walk.
 
-De-duplication is an anti-join on ``(symbol, id)`` against the store's key
-columns: the store side is read with column pruning, and the join is balanced
-because it hashes the full key, not the symbol alone.
+De-duplication first keeps the store keys that occur in the batch
+(:func:`seen_keys`, a semi-join with the store as the streamed side, reading
+only the key columns), then anti-joins the batch against that small result.
+Joins hash the full ``(symbol, id)`` key, not the symbol alone, so a hot
+symbol does not land in one task.
 """
 
 from __future__ import annotations
