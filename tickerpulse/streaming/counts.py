@@ -27,14 +27,21 @@ CHANGELOG_SCHEMA = "symbol string, day date, bullish long, bearish long, batch_i
 
 def start_session_counts(spark: SparkSession, store_path: str, changelog: str, checkpoint: str,
                          cutoff_hour: int = SESSION_CUTOFF_HOUR,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True,
+                         state_partitions: int | None = None) -> StreamingQuery:
     """Start counting the posts appended to the store folder ``store_path``.
 
     The folder is the layer written by the ingest stream, in which every key is
     new and held once; posts stored before it are counted by
-    :func:`current_counts`.
+    :func:`current_counts`.  ``state_partitions`` sets the number of state
+    partitions (fixed by the first run of a checkpoint); by default it is the
+    cluster's default parallelism.  It applies to a child session, so the
+    caller's settings are left alone.
     """
-    appended = spark.readStream.schema(schemas.STORE).parquet(store_path)
+    parts = state_partitions or spark.sparkContext.defaultParallelism
+    stream_session = spark.newSession()
+    stream_session.conf.set("spark.sql.shuffle.partitions", str(parts))
+    appended = stream_session.readStream.schema(schemas.STORE).parquet(store_path)
     counts = (label_days(appended, cutoff_hour).where(F.col("day").isNotNull())
               .groupBy("symbol", "day").agg(*label_counts()))
 
