@@ -7,23 +7,31 @@ shared by all executors, so a lost executor never takes written data with it.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder, as configured on the session.
+
+    Where none is configured, a session that runs on one machine gets a new
+    temporary folder; on a cluster that is an error, because executors could
+    not read each other's files.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for "
-            "checkpoints and job output"
-        )
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; configure a shared folder for "
+                "checkpoints and job output"
+            )
+        root = tempfile.mkdtemp(prefix="tickerpulse-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
