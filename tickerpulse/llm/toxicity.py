@@ -53,12 +53,12 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[slots].sum(), -30, 30))))
 
 
-def fit(features: list[np.ndarray], toxic: np.ndarray, smoothing: float = 1.0, penalty: float = 3.0,
-        least_ratio: float = 1.5, steps: int = 80) -> ToxicityModel:
+def fit(features: list[np.ndarray], toxic: np.ndarray, smoothing: float = 1.0, penalty: float = 1.0,
+        least_evidence: float = 3.0, steps: int = 120) -> ToxicityModel:
     """Learn weights from the features of labelled texts.
 
-    Features whose log-count ratio is below ``least_ratio`` tell little and are
-    left out.
+    Features whose log-count ratio is within ``least_evidence`` standard errors
+    of 0 may differ by chance and are left out.
     Without texts of both labels there is nothing to tell apart, and every
     text gets the share of toxic ones (0 without any texts).
     """
@@ -72,7 +72,8 @@ def fit(features: list[np.ndarray], toxic: np.ndarray, smoothing: float = 1.0, p
     good = np.bincount(slots, minlength=size) - bad
     ratio = (np.log((bad + smoothing) / (toxic.sum() + 2 * smoothing))
              - np.log((good + smoothing) / ((1 - toxic).sum() + 2 * smoothing)))
-    telling = np.abs(ratio)[slots] >= least_ratio
+    error = np.sqrt(1 / (bad + smoothing) + 1 / (good + smoothing))
+    telling = (np.abs(ratio) >= least_evidence * error)[slots]
     slots, rows = slots[telling], rows[telling]
     values = ratio[slots]
     # Adam on the logistic loss; the whole sample is one batch.
