@@ -169,13 +169,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
     ``doc_id`` of the group) and ``kept`` (whether it is that document).  A
     document without words, or with a null text, is a group of its own.  Rows
-    that repeat a ``doc_id`` are returned as often.
+    that repeat a ``doc_id`` are returned as often; for a null one,
+    ``component_id`` and ``kept`` are null.
     """
     spark = documents.sparkSession
     path = work_dir(spark, "signatures")
     describe(documents).write.parquet(path)
     described = spark.read.parquet(path)
-    nodes = (described.where("signature is not null").groupBy("fingerprint")
+    nodes = (described.where("signature is not null and doc_id is not null").groupBy("fingerprint")
              .agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature")))
     nodes = reliable_checkpoint(nodes)
 
@@ -198,7 +199,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     grouped = nodes.join(components, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component"))
     return described.join(grouped, "fingerprint", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
+        "doc_id", "n_shingles",
+        F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"),
         (F.coalesce("component", "doc_id") == F.col("doc_id")).alias("kept"))
 
 

@@ -32,7 +32,7 @@ def integer_vectors(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
     """
     value = F.col("embedding")
     whole = (F.size(value) > 0) & ~F.exists(value, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return embeddings.where(value.isNotNull() & F.coalesce(whole, F.lit(False))).select(
+    return embeddings.where(F.col("vec_id").isNotNull() & value.isNotNull() & F.coalesce(whole, F.lit(False))).select(
         "vec_id", F.transform(value, lambda x: F.floor(x.cast("double") * scale)).alias("vector"))
 
 

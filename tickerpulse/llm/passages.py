@@ -139,6 +139,7 @@ def repeated_passages(documents: DataFrame, kind: WindowKind) -> DataFrame:
     ``first``, and ``print`` a hash of the whole passage and ``back``.
     """
     spark = documents.sparkSession
+    documents = documents.where("doc_id is not null")
     shared = spark.sparkContext.broadcast(repeated_keys(documents, kind))
 
     def emit(batches):

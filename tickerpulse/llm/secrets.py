@@ -105,8 +105,9 @@ def labelled_strings(documents: DataFrame) -> DataFrame:
     return secrets.unionByName(ordinary)
 
 
-def add_secrets(documents: DataFrame, ratios: list[float], least_ratio: float = LEAST_RATIO) -> DataFrame:
-    """``documents`` with ``secrets``: all spans of a text by start, then in the order of the kinds.
+def add_secrets(documents: DataFrame, ratios: list[float], least_ratio: float = LEAST_RATIO,
+                column: str = "secrets") -> DataFrame:
+    """``documents`` with ``column``: all spans of a text by start, then in the order of the kinds.
 
     A span is (start, end, kind, value).  Spans of kind ``random`` are added
     where no pattern's span overlaps; those of patterns may overlap each other.
@@ -122,7 +123,7 @@ def add_secrets(documents: DataFrame, ratios: list[float], least_ratio: float =
                       & (randomness(t["value"], ratios) >= least_ratio))
     ranked = F.transform(F.concat("_known", random), lambda x: F.struct(
         x["start"], F.array_position(order, x["kind"]).alias("place"), x["end"], x["kind"], x["value"]))
-    return (found.withColumn("secrets", F.transform(F.sort_array(ranked), lambda x: F.struct(
+    return (found.withColumn(column, F.transform(F.sort_array(ranked), lambda x: F.struct(
         x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind"), x["value"].alias("value"))))
         .drop("_known", "_tokens"))
 

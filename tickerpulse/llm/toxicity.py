@@ -120,13 +120,13 @@ def train(labelled: DataFrame, per_label: int = TRAINING_TEXTS) -> ToxicityModel
                sample["toxic"].to_numpy())
 
 
-def add_scores(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``documents`` with ``toxicity``, the chance from 0 to 1 that a text is toxic.
+def add_scores(documents: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
+    """``documents`` with ``column``, the chance from 0 to 1 that a text is toxic.
 
     A null text scores like an empty one.  Rows, ties and repeats stay as they
     are; an existing column of that name is replaced.
     """
-    kept = documents.drop("toxicity")
+    kept = documents.drop(column)
     shared = documents.sparkSession.sparkContext.broadcast((model.weights, model.bias))
 
     def score(batches):
@@ -134,10 +134,10 @@ def add_scores(documents: DataFrame, model: ToxicityModel) -> DataFrame:
         for rows, data, offsets in text_blocks(batches):
             scores = [known.score(f) for f in text_features(data, offsets)]
             yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(scores, pa.float64())],
-                                             [*rows.schema.names, "toxicity"])
+                                             [*rows.schema.names, column])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInArrow(score, f"{schema}, toxicity double")
+    return kept.mapInArrow(score, f"{schema}, `{column}` double")
 
 
 def held_out(doc_id: Column) -> Column:
