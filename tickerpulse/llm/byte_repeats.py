@@ -22,7 +22,7 @@ LENGTH = 200
 
 
 def suffix_ranks(strings: list[np.ndarray]) -> list[np.ndarray]:
-    """The rank of every suffix of every string (bytes) among all of them, by start.
+    """The rank of every suffix of every string (UTF-8 bytes) among all of them, by start.
 
     Equal suffixes of different strings rank in the order of the strings.
     """
@@ -30,9 +30,9 @@ def suffix_ranks(strings: list[np.ndarray]) -> list[np.ndarray]:
     lengths = np.array([len(s) for s in strings], np.int64)
     rounds = int(lengths.max(initial=0))
     # Column j holds the byte before the suffix of length j; 0 marks a string's start.
-    columns = np.zeros((rounds + 1, count), np.int16)
+    columns = np.zeros((rounds + 1, count), np.uint8)
     for i, string in enumerate(strings):
-        columns[:len(string), i] = string[::-1].astype(np.int16) + 1
+        columns[:len(string), i] = string[::-1] + np.uint8(1)
     transform = columns[0].copy()
     waiting = np.ones(count, bool) & (lengths > 0)  # rows whose byte has no suffix yet
     owners = np.flatnonzero(waiting)  # their strings, in the order of the rows
@@ -45,7 +45,7 @@ def suffix_ranks(strings: list[np.ndarray]) -> list[np.ndarray]:
         places = found - ends + count
         new = np.zeros(len(transform) + len(places), bool)
         new[places] = True
-        grown = np.empty(len(new), np.int16)
+        grown = np.empty(len(new), np.uint8)
         grown[places] = columns[length][strings_now]
         grown[~new] = transform
         transform = grown
@@ -84,6 +84,22 @@ def repeated_windows(strings: list[np.ndarray], times: list[int], length: int) -
     return np.split(repeated, np.cumsum(windows)[:-1])
 
 
+def repeated_passage_windows(contents: list[np.ndarray], times: list[int], keys: list[int], length: int) -> list[np.ndarray]:
+    """``repeated_windows`` of passages that come by key.
+
+    A passage alone under its key has no other to be sorted with: its windows
+    repeat if the passage itself does.
+    """
+    flags = [np.full(max(len(c) - length + 1, 0), n > 1) for c, n in zip(contents, times)]
+    several = [i for i, key in enumerate(keys)
+               if (i and keys[i - 1] == key) or (i + 1 < len(keys) and keys[i + 1] == key)]
+    if several:
+        found = repeated_windows([contents[i] for i in several], [times[i] for i in several], length)
+        for i, flag in zip(several, found):
+            flags[i] = flag
+    return flags
+
+
 def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """``documents`` (``doc_id``, ``text``) as bytes without strings of ``length`` that also start elsewhere.
 
@@ -92,7 +108,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     and ``kept`` (the remaining bytes).  A null text counts as empty.
     """
     kind = WindowKind(length, 16, words=False)
-    judge = lambda contents, times, doc_ids, keys: repeated_windows(contents, times, length)
+    judge = lambda contents, times, doc_ids, keys: repeated_passage_windows(contents, times, keys, length)
     ranges = repeated_ranges(repeated_passages(documents, kind), kind, judge)
 
     def remove(batches):

@@ -9,9 +9,10 @@ indexed under every choice of two values that may be wrong, and close pairs
 always meet under one of the 36 keys.
 
 Links are confirmed on full shingle sets.  Texts with equal sets are one node.
-Under each key the members are first compared with the smallest one only; that
-settles most keys.  Where members of different components remain, all pairs
-between components are compared, in blocks of bounded size.
+Under each key all members are first compared with a few of them, which covers
+every pair of a small key.  Where a larger key still has members in different
+components, all pairs between components are compared by longer sketches, in
+blocks of bounded size, and only those that may be similar enough go on.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.llm.components import smallest_reachable
@@ -33,9 +34,13 @@ VALUES = 24
 CHUNK = 4
 WRONG = 2  # values that may differ in the chunk that pigeonhole promises
 DISTANCE = VALUES // CHUNK * (WRONG + 1) - 1
+CENTRES = 8  # members of a key that all others are compared with at first
 BLOCK = 1000
+SKETCH = 256  # one-byte MinHash values of the longer sketch
+# Sketches of a pair at 0.75 agree in 192 places on average; fewer than these have a chance of 1 in 10 million.
+LEAST_AGREEING = 156
 
-_SEEDS = mix(np.arange(1, 2 * VALUES + 1, dtype=np.uint64)).reshape(2, VALUES) | np.uint64(1)
+_SEEDS = mix(np.arange(1, 2 * (VALUES + SKETCH) + 1, dtype=np.uint64)).reshape(-1, 2).T | np.uint64(1)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, n: int = SHINGLE) -> list[np.ndarray]:
@@ -59,14 +64,13 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, n: int = SHINGLE) -> lis
     return sets
 
 
-def signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """MinHash values of non-empty sets, one row each."""
-    if not sets:
-        return np.empty((0, VALUES), np.uint32)
-    values, starts = np.concatenate(sets), np.cumsum([0, *map(len, sets[:-1])])
-    out = np.empty((len(sets), VALUES), np.uint32)
-    for k in range(VALUES):
-        out[:, k] = np.minimum.reduceat((values ^ _SEEDS[0, k]) * _SEEDS[1, k] >> np.uint64(32), starts)
+def signatures(sets: list[np.ndarray], first: int = 0, last: int = VALUES) -> np.ndarray:
+    """MinHash values ``first`` to ``last`` of non-empty sets, one row each."""
+    out = np.empty((len(sets), last - first), np.uint32)
+    if sets:
+        values, starts = np.concatenate(sets), np.cumsum([0, *map(len, sets[:-1])])
+        for k in range(first, last):
+            out[:, k - first] = np.minimum.reduceat((values ^ _SEEDS[0, k]) * _SEEDS[1, k] >> np.uint64(32), starts)
     return out
 
 
@@ -129,32 +133,32 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int = SIMILARITY_PERCE
             .select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long"))
 
 
-def unsettled_pairs(members: DataFrame, components: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs with close signatures under a common key that no link connects yet.
+def unsettled_pairs(members: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs with close sketches under a common key that no link connects yet.
 
     A key's members are cut into blocks, and every two blocks meet in one group,
     so no group holds more than about two blocks however common the key is.
     """
     placed = (members.join(components, "node", "left")
               .select("key", "node", F.coalesce("component", "node").alias("component")))
-    split = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+    split = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"),
                                        F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-             .where("low < high").select("key", "blocks"))
+             .where((F.col("low") < F.col("high")) & (F.col("size") > CENTRES + 1)).select("key", "blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = (placed.join(split, "key").join(nodes.select("node", "signature"), "node")
+    dealt = (placed.join(split, "key").join(sets.select("node", "sketch"), "node")
              .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                     "own", "node", "component", "signature"))
+                     "own", "node", "component", "sketch"))
 
     def compare(key, group):
         rows = group.to_pydict()
         node, component, own = (np.array(rows[c]) for c in ("node", "component", "own"))
-        signed = np.frombuffer(b"".join(rows["signature"]), np.uint32).reshape(-1, VALUES)
+        sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(-1, SKETCH)
         left, right = np.flatnonzero(own == key[1].as_py()), np.flatnonzero(own == key[2].as_py())
         found = []
         for i in left:
             near = right[(component[right] != component[i])]
-            near = near[(signed[near] != signed[i]).sum(axis=1) <= DISTANCE]
+            near = near[np.count_nonzero(sketches[near] == sketches[i], axis=1) >= LEAST_AGREEING]
             found += [(min(node[i], x), max(node[i], x)) for x in node[near]]
         found = sorted(set(found))
         return pa.table({"a": pa.array([int(x[0]) for x in found], pa.int64()),
@@ -181,17 +185,19 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     nodes = reliable_checkpoint(nodes)
 
     keys = keyed(nodes)
-    shared = (keys.groupBy("key").agg(F.min("node").alias("centre"), F.count(F.lit(1)).alias("size"))
-              .where("size > 1").select("key", "centre"))
-    members = reliable_checkpoint(keys.join(shared, "key"))
+    members = reliable_checkpoint(keys.join(keys.groupBy("key").count().where("count > 1").select("key"), "key"))
 
     wanted = members.select(F.col("node").alias("doc_id")).distinct()
     sets = _write_sets(documents.select("doc_id", "text").join(wanted, "doc_id"), work_dir(spark, "shingles"))
-    stars = members.where("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
+    place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("node"), "node"))
+    centres = (members.withColumn("place", place).where(F.col("place") <= CENTRES)
+               .select("key", F.col("node").alias("centre")))
+    stars = (members.join(centres, "key").where("node != centre")
+             .select(F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b")).distinct())
     links = reliable_checkpoint(confirmed(stars, sets))
     components = smallest_reachable(links)
     rest = reliable_checkpoint(confirmed(
-        unsettled_pairs(members.select("key", "node"), components, nodes), sets))
+        unsettled_pairs(members, components, sets), sets))
     if rest.limit(1).count():
         components = smallest_reachable(rest.unionByName(components.select(
             F.col("component").alias("a"), F.col("node").alias("b"))))
@@ -205,13 +211,16 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def _write_sets(documents: DataFrame, path: str) -> DataFrame:
-    """Write the full shingle sets of some documents as sorted 64-bit hashes."""
+    """Write the full shingle sets of some documents, as sorted 64-bit hashes, and their sketches."""
     def collect(batches):
         for rows, data, offsets in text_blocks(batches):
-            sets = [s.tobytes() for s in shingle_sets(data, offsets)]
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(sets, pa.binary())], ["node", "shingles"])
+            sets = shingle_sets(data, offsets)
+            sketches = signatures(sets, VALUES, VALUES + SKETCH).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("doc_id"), pa.array([s.tobytes() for s in sets], pa.binary()),
+                 pa.array([s.tobytes() for s in sketches], pa.binary())], ["node", "shingles", "sketch"])
 
-    documents.mapInArrow(collect, "node long, shingles binary").dropDuplicates(["node"]).write.parquet(path)
+    documents.mapInArrow(collect, "node long, shingles binary, sketch binary").dropDuplicates(["node"]).write.parquet(path)
     return documents.sparkSession.read.parquet(path)
 
 

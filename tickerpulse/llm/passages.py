@@ -27,8 +27,9 @@ from tickerpulse.session import reliable_checkpoint, work_dir
 
 PLACE_BITS = np.uint64(28)
 FILTER_WORDS_LOG2 = 21  # 16 MB, sent to all tasks
-MOST_DIFFERENT = 150
-CUT = 4
+MOST_DIFFERENT = 1000
+BLOCK_BYTES = 1 << 18  # passages judged together; more if one key has more
+CUT = 2
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 PASSAGES = "doc_id long, key long, print long, first long, windows long, back long, content binary"
@@ -238,7 +239,7 @@ def repeated_ranges(passages: DataFrame, kind: WindowKind, judge: Callable) -> D
         size = 0
         for batch in batches:
             for row in batch.to_pylist():
-                if size > 1 << 20 and row["key"] != held[-1]["key"]:
+                if size > BLOCK_BYTES and row["key"] != held[-1]["key"]:
                     yield _judged(held, judge, kind)
                     held, size = [], 0
                 held.append(row)
