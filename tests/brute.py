@@ -10,6 +10,7 @@ import datetime as dt
 import json
 import math
 import re
+from html.parser import HTMLParser
 
 import numpy as np
 import pandas as pd
@@ -425,33 +426,40 @@ def next_cursor(data_dir: str) -> pd.DataFrame:
 
 # ---------------------------------------------------------------- pages
 
-def _strip_noise(html):
-    return re.sub(r"(?is)<!--.*?-->|<script\b.*?</script>|<style\b.*?</style>", "", html)
+
+class _PageReader(HTMLParser):
+    """The first data-id of any element, and the text that opens the first watchers-top link."""
+
+    def __init__(self):
+        super().__init__(convert_charrefs=False)
+        self.stream_id, self.seen_id, self.text, self.reading = None, False, None, False
+
+    def handle_starttag(self, tag, attrs):
+        self.reading = False
+        names = dict(reversed(attrs))
+        if "data-id" in names and not self.seen_id:
+            self.seen_id, self.stream_id = True, names["data-id"] or None
+        if tag == "a" and self.text is None and "watchers-top" in (names.get("class") or "").split():
+            self.text, self.reading = "", True
+
+    def handle_endtag(self, tag):
+        self.reading = False
+
+    def handle_data(self, data):
+        if self.reading:
+            self.text += data
 
 
 def page_facts(data_dir: str) -> pd.DataFrame:
-    p = load(data_dir, "symbol_pages")
     out = []
-    for row in p.itertuples():
-        sid = watchers = None
-        if row.html is not None:
-            clean = _strip_noise(row.html)
-            m = re.search(r"""(?i)<[a-z][^>]*?\sdata-id\s*=\s*["']?([^"'\s>]*)""", clean)
-            sid = m.group(1) if m and m.group(1) else None
-            link = None
-            for cand in re.finditer(r"(?i)<a\s[^>]*>", clean):
-                cm = re.search(r"""(?i)\sclass\s*=\s*(["'])([^"']*)\1""", " " + cand.group(0)[2:])
-                if cm and "watchers-top" in cm.group(2).split():
-                    link = cand
-                    break
-            if link is not None:
-                text = clean[link.end():].split("<", 1)[0]
-                pieces = text.split("\n")
-                if len(pieces) >= 2:
-                    digits = pieces[1].replace(",", "").strip(" ")
-                    if re.fullmatch(r"[0-9]+", digits):
-                        watchers = int(digits)
-        out.append((row.symbol, row.fetched_at, sid, watchers))
+    for row in load(data_dir, "symbol_pages").itertuples():
+        page, watchers = _PageReader(), None
+        page.feed(row.html or "")
+        page.close()
+        pieces = (page.text or "").split("\n")
+        if len(pieces) >= 2 and re.fullmatch(r"[0-9]+", pieces[1].replace(",", "").strip(" ")):
+            watchers = int(pieces[1].replace(",", ""))
+        out.append((row.symbol, row.fetched_at, page.stream_id, watchers))
     return pd.DataFrame(out, columns=["symbol", "fetched_at", "stream_id", "watchers"])
 
 

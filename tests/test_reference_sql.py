@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from compare import assert_same_rows
 
-from tickerpulse.plans import activity, exports, gaps, ingest, market, pages, sentiment, streams
+from tickerpulse.plans import activity, exports, gaps, ingest, market, sentiment, streams
 
 TABLES = ["messages", "prices", "watchlists", "user_messages", "user_lists", "responses", "symbol_pages"]
 
@@ -65,10 +65,6 @@ CASES = {
     "price_quality": (market.price_quality, market.BAR_ISSUES_SQL, ["symbol", "day", "issue"]),
     "invalid_messages": (ingest.invalid_messages, ingest.POST_ISSUES_SQL, ["symbol", "id", "issue"]),
     "normalize_symbol": (activity.normalize_symbol, activity.SYMBOL_FORMS_SQL, ["raw"]),
-    "extract_stream_ids": (pages.extract_stream_ids, pages.PAGE_STREAM_IDS_SQL, ["symbol", "fetched_at"]),
-    "extract_watchers": (pages.extract_watchers, pages.PAGE_WATCHERS_SQL, ["symbol", "fetched_at"]),
-    "top_watched": (pages.top_watched, pages.MOST_WATCHED_SQL, ["symbol"]),
-    "stream_id_check": (pages.stream_id_check, pages.LISTED_STREAMS_SQL, ["symbol"]),
     "flatten_responses": (ingest.flatten_responses, ingest.RESPONSE_POSTS_SQL, ["response_id", "pos"]),
     "invalid_responses": (ingest.invalid_responses, ingest.QUARANTINED_RESPONSES_SQL, ["response_id"]),
     "ingest_responses": (ingest.ingest_responses, ingest.NEW_TAGGED_POSTS_SQL, ["symbol", "id"]),

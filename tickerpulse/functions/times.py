@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # Raw post times look like 'Mon, 05 Jun 2017 12:00:00 -0000': English weekday and
 # month abbreviations, four-digit year, signed four-digit UTC offset.
-WEEKDAY_PREFIX = r"(?i)^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun), (.+)$"
+WEEKDAY_PREFIX = r"(?i)^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun), (.+)\z"
 TIME_PATTERN = "dd MMM yyyy HH:mm:ss Z"
 
 SECONDS_PER_DAY = 86400

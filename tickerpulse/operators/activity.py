@@ -124,11 +124,13 @@ def symbols_present(requested: DataFrame, posts: DataFrame) -> DataFrame:
             .select("symbol", F.coalesce("present", F.lit(False)).alias("present")))
 
 
-def distinct_authors(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact distinct posts and estimated distinct authors per stored symbol."""
-    return (distinct_posts(posts, "user_id").groupBy("symbol")
-            .agg(F.count(F.lit(1)).alias("posts"),
-                 F.approx_count_distinct("user_id", rsd).alias("authors")))
+def distinct_authors(posts: DataFrame) -> DataFrame:
+    """Distinct posts and distinct authors per stored symbol.
+
+    Posts are first counted per author, so no set of authors is ever gathered.
+    """
+    return (distinct_posts(posts, "user_id").groupBy("symbol", "user_id").agg(F.count(F.lit(1)).alias("_posts"))
+            .groupBy("symbol").agg(F.sum("_posts").alias("posts"), F.count("user_id").alias("authors")))
 
 
 def volume_quantiles(volume: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -39,7 +39,7 @@ def new_posts(flat: DataFrame, store: DataFrame) -> DataFrame:
     the earliest ``fetched_at``, then smallest ``response_id``, then earliest
     position.  The choice is a ``min_by`` aggregate, merged map-side.
     """
-    tagged = flat.where(is_tagged("sentiment_class"))
+    tagged = flat.where(is_tagged("sentiment_class") & F.col("id").isNotNull())
     first = tagged.groupBy("symbol", "id").agg(
         F.min_by(F.struct(*POST_FIELDS), F.struct("fetched_at", "response_id", "pos")).alias("_p"))
     fresh = first.join(seen_keys(first, store), ["symbol", "id"], "left_anti")
@@ -98,7 +98,7 @@ def poll_step(responses: DataFrame, store: DataFrame, newest: DataFrame | None =
     chosen = responses.join(newest.select("response_id"), "response_id", "left_semi")
     flat = flatten_responses(chosen)
     flagged = _flag_repeats(_flag_stored(flat, store))
-    tagged = is_tagged("sentiment_class")
+    tagged = is_tagged("sentiment_class") & F.col("id").isNotNull()
     stops = F.when(tagged & (F.col("in_store") | F.col("repeat")), F.col("pos"))
     walked = (flagged.withColumn("tagged", tagged)
               .withColumn("stop_pos", F.min(stops).over(Window.partitionBy("response_id"))))
@@ -135,16 +135,16 @@ def next_cursor(responses: DataFrame, store: DataFrame) -> DataFrame:
             .select("symbol", cursor.cast("long").alias("cursor")))
 
 
-def replay_until_seen(responses: DataFrame, store: DataFrame, max_rounds: int | None = None,
-                      checkpoint: bool = True) -> DataFrame:
+def replay_until_seen(responses: DataFrame, store: DataFrame) -> DataFrame:
     """Replay every landed response per symbol in fetch order, ``until_seen``.
 
     Step s's walk depends on what steps before it added.  Instead of a
     sequential loop per symbol, the stop position of every page is solved as a
     fixed point over all symbols at once: each round recomputes all stops from
     the posts the previous round's stops would add.  After round r the first r
-    steps of every symbol are exact, and a round that changes no stop has
-    reached the unique solution, so the loop ends early in practice.
+    steps of every symbol are exact, and a round that changes none of a symbol's
+    stops has reached its unique solution.  Only symbols that changed go on to
+    the next round.
 
     Returns one row per post added: ``symbol, id, step, pos``.
     """
@@ -155,35 +155,37 @@ def replay_until_seen(responses: DataFrame, store: DataFrame, max_rounds: int |
 
     flat = flatten_responses(responses).join(steps, "response_id", "inner")
     flagged = _flag_repeats(_flag_stored(flat, store))
-    elements = flagged.select(
+    elements = flagged.where(F.col("id").isNotNull()).select(
         "symbol", "step", "pos", "id",
         is_tagged("sentiment_class").alias("tagged"),
         (is_tagged("sentiment_class") & (F.col("in_store") | F.col("repeat"))).alias("blocked"),
     )
-    if checkpoint:
-        elements = reliable_checkpoint(elements)
+    elements = reliable_checkpoint(elements)
 
-    def adds(stops: DataFrame) -> DataFrame:
+    def adds(elements: DataFrame, stops: DataFrame) -> DataFrame:
         joined = elements.join(stops, ["symbol", "step"], "left")
         return joined.where(F.col("tagged") & (F.col("stop").isNull() | (F.col("pos") < F.col("stop"))))
 
+    active = elements
     stops = elements.groupBy("symbol", "step").agg(
         F.min(F.when(F.col("blocked"), F.col("pos"))).alias("stop"))
-    rounds = max_rounds if max_rounds is not None else 1 + steps.agg(F.max("step")).first()[0]
-    for _ in range(rounds or 1):
-        first_add = adds(stops).groupBy("symbol", "id").agg(F.min("step").alias("first_step"))
-        known = elements.join(first_add, ["symbol", "id"], "left")
+    settled = stops.limit(0)
+    while True:
+        first_add = adds(active, stops).groupBy("symbol", "id").agg(F.min("step").alias("first_step"))
+        known = active.join(first_add, ["symbol", "id"], "left")
         hit = F.col("tagged") & (F.col("blocked") | (F.col("first_step") < F.col("step")))
-        new_stops = known.groupBy("symbol", "step").agg(F.min(F.when(hit, F.col("pos"))).alias("stop"))
-        if checkpoint:
-            new_stops = reliable_checkpoint(new_stops)
-        changed = (new_stops.alias("n").join(stops.alias("o"), ["symbol", "step"], "full_outer")
-                   .where(~F.col("n.stop").eqNullSafe(F.col("o.stop"))).limit(1).count())
-        stops = new_stops
-        if changed == 0:
+        new_stops = reliable_checkpoint(
+            known.groupBy("symbol", "step").agg(F.min(F.when(hit, F.col("pos"))).alias("stop")))
+        changed = reliable_checkpoint(
+            new_stops.alias("n").join(stops.alias("o"), ["symbol", "step"])
+            .where(~F.col("n.stop").eqNullSafe(F.col("o.stop"))).select("symbol").distinct())
+        settled = settled.unionByName(new_stops.join(changed, "symbol", "left_anti"))
+        if not changed.limit(1).count():
             break
+        stops = new_stops.join(changed, "symbol", "left_semi")
+        active = elements.join(changed, "symbol", "left_semi")
 
-    final = adds(stops).groupBy("symbol", "id").agg(
+    final = adds(elements, settled).groupBy("symbol", "id").agg(
         F.min(F.struct("step", "pos")).alias("_first"))
     return final.select("symbol", "id", F.col("_first.step").alias("step"),
                         F.col("_first.pos").alias("pos"))

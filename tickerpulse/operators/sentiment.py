@@ -104,16 +104,14 @@ def symbol_bullishness(posts: DataFrame) -> DataFrame:
     return with_index(labelled.groupBy("symbol").agg(*label_counts()))
 
 
-def daily_posters(posts: DataFrame, cutoff_hour: int = SESSION_CUTOFF_HOUR,
-                  rsd: float = 0.02) -> DataFrame:
-    """Session-day counts plus an estimate of distinct authors of those posts.
+def daily_posters(posts: DataFrame, cutoff_hour: int = SESSION_CUTOFF_HOUR) -> DataFrame:
+    """Session-day counts plus the number of distinct authors of those posts.
 
-    HyperLogLog++ sketches merge map-side, so no author set is ever gathered;
-    ``rsd`` is the sketch's relative standard deviation.
+    Posts are first counted per author, so no set of authors is ever gathered.
     """
-    labelled = labelled_posts(posts, cutoff_hour, "user_id")
-    return labelled.groupBy("symbol", "day").agg(
-        *label_counts(), F.approx_count_distinct("user_id", rsd).alias("posters"))
+    per_author = labelled_posts(posts, cutoff_hour, "user_id").groupBy("symbol", "day", "user_id").agg(*label_counts())
+    return per_author.groupBy("symbol", "day").agg(
+        F.sum("bullish").alias("bullish"), F.sum("bearish").alias("bearish"), F.count("user_id").alias("posters"))
 
 
 SURPRISE_LOOKBACK = 20

@@ -7,16 +7,20 @@ never lands on a machine-local disk.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse import schemas
-from tickerpulse.functions import parse_created_at
+from tickerpulse.functions import bullishness, parse_created_at
 from tickerpulse.operators import ingest as ops
 from tickerpulse.operators import quality
+from tickerpulse.operators.sentiment import daily_counts
 from tickerpulse.plans.common import POST_TIME_SQL, posts, table
 from tickerpulse.session import reliable_checkpoint, work_dir
 from tickerpulse.sources import responses as resp
+from tickerpulse.sources.live_store import live_store, publish_store
 from tickerpulse.sources.messages import distinct_posts, read_store, write_store
 
 
@@ -114,9 +118,34 @@ def compact_store(store: DataFrame, new_path: str) -> DataFrame:
     return read_store(store.sparkSession, new_path)
 
 
+def replace_store(store: DataFrame, base: str) -> DataFrame:
+    """Compact ``store`` into a new folder under ``base`` and switch its readers to it."""
+    spark = store.sparkSession
+    path = f"{base}/store-{uuid.uuid4().hex}"
+    compact_store(store, path)
+    publish_store(spark, base, path)
+    return live_store(spark, base)
+
+
 def dedupe_store(spark: SparkSession, root: str) -> DataFrame:
-    """Compact the stored posts so that each (symbol, id) is held once."""
-    return compact_store(posts(spark, root), work_dir(spark, "dedupe_store"))
+    """Replace the live store by one that holds each (symbol, id) once."""
+    return replace_store(posts(spark, root), work_dir(spark, "dedupe_store"))
+
+
+def refresh_live_store(spark: SparkSession, root: str) -> DataFrame:
+    """Add all landed posts to the live store, and report the sentiment days that changed."""
+    base = work_dir(spark, "refresh_live_store")
+    before = posts(spark, root)
+    new = ingest(table(spark, root, "responses"), before, f"{base}/incoming", quarantine=f"{base}/quarantine")
+    after = replace_store(before.unionByName(new.select(*before.columns)), base)
+    old = daily_counts(before).select("symbol", "day", F.col("bullish").alias("old_bullish"),
+                                      F.col("bearish").alias("old_bearish"),
+                                      bullishness("bullish", "bearish").alias("old_sentiment"))
+    counts = daily_counts(after).join(old, ["symbol", "day"], "left")
+    was = lambda c: F.coalesce(c, F.lit(0).cast("long"))
+    return counts.where((was("old_bullish") != F.col("bullish")) | (was("old_bearish") != F.col("bearish"))).select(
+        "symbol", "day", was("old_bullish").alias("old_bullish"), was("old_bearish").alias("old_bearish"),
+        "old_sentiment", "bullish", "bearish", bullishness("bullish", "bearish").alias("sentiment"))
 
 
 def invalid_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,8 @@ from tickerpulse.streaming.counts import current_counts, start_session_counts
 from tickerpulse.streaming.ingest import start_ingest, store_view
 
 WATCH_LIST = "need_more"
-RESPONSES_FILES = "responses.parquet"
+# In braces, the name is a pattern; a stream takes a single file only through one.
+RESPONSES = "{responses.parquet}"
 STORE_COLUMNS = ("created_at", "body", "sentiment_class", "username")
 
 
@@ -29,8 +30,8 @@ def _run_ingest(spark: SparkSession, root: str, job: str, symbols: DataFrame | N
     stored = posts(spark, root)
     if symbols is not None:
         stored = only_symbols(stored, symbols)
-    query = start_ingest(spark, root.rstrip("/"), f"{base_dir}/store", f"{base_dir}/checkpoint",
-                         base=stored, symbols=symbols, file_glob=RESPONSES_FILES)
+    query = start_ingest(spark, f"{root.rstrip('/')}/{RESPONSES}", f"{base_dir}/store", f"{base_dir}/checkpoint",
+                         base=stored, symbols=symbols)
     query.awaitTermination()
     grown = store_view(spark, f"{base_dir}/store", stored)
     return distinct_posts(grown, *STORE_COLUMNS)
@@ -60,8 +61,8 @@ def stream_session_counts(spark: SparkSession, root: str) -> DataFrame:
     base_dir = work_dir(spark, "stream_session_counts")
     stored = posts(spark, root)
     store = f"{base_dir}/store"
-    start_ingest(spark, root.rstrip("/"), store, f"{base_dir}/ingest-checkpoint", base=stored,
-                 file_glob=RESPONSES_FILES).awaitTermination()
+    start_ingest(spark, f"{root.rstrip('/')}/{RESPONSES}", store, f"{base_dir}/ingest-checkpoint",
+                 base=stored).awaitTermination()
     start_session_counts(spark, store, f"{base_dir}/changelog",
                          f"{base_dir}/counts-checkpoint").awaitTermination()
     return current_counts(spark, stored, f"{base_dir}/changelog")

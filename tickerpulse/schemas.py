@@ -52,7 +52,7 @@ POST = T.StructType([
 ])
 CORRUPT_RECORD = "_corrupt_record"
 PAYLOAD = T.StructType([
-    T.StructField("messages", T.ArrayType(POST)),
+    T.StructField("messages", T.ArrayType(T.StringType())),  # posts are parsed one by one
     T.StructField(CORRUPT_RECORD, T.StringType()),
 ])
 

@@ -2,7 +2,8 @@
 
 A response payload is valid when it parses as JSON and holds a ``messages``
 array (an empty array is valid: it marks the end of a stream's history).  Posts
-are read with a fixed schema; JSON escapes are decoded, so ASCII-escaped and raw
+are read one by one with a fixed schema, so a field of another type is NULL and
+the rest of the page stays; JSON escapes are decoded, so ASCII-escaped and raw
 UTF-8 payloads give the same strings.
 """
 
@@ -18,7 +19,7 @@ NO_MESSAGES = "no_messages"
 
 
 def parse_payloads(responses: DataFrame) -> DataFrame:
-    """Add ``parsed`` (the payload read with the post schema) and ``valid``."""
+    """Add ``parsed`` (the payload with its posts as JSON texts) and ``valid``."""
     parsed = F.from_json(
         "payload", schemas.PAYLOAD,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_RECORD},
@@ -47,11 +48,12 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
 
     Tagged or not, repeats within a page included; ``pos`` is the 0-based array
     position.  ``sentiment_class`` is NULL for a NULL sentiment, ``{}`` or a NULL
-    class.
+    class, and ``id`` for one that cannot be read.
     """
     valid = parse_payloads(responses).where(F.col("valid"))
     exploded = valid.select("response_id", "symbol", "fetched_at",
-                            F.posexplode("parsed.messages").alias("pos", "post"))
+                            F.posexplode("parsed.messages").alias("pos", "_json"))
+    exploded = exploded.withColumn("post", F.from_json("_json", schemas.POST))
     return exploded.select(
         "response_id",
         "symbol",

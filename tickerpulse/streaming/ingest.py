@@ -24,12 +24,10 @@ from tickerpulse.sources.messages import read_store, write_store
 from tickerpulse.sources.responses import flatten_responses
 
 
-def response_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
+def response_stream(spark: SparkSession, source_dir: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed response files under ``source_dir`` as a stream with a fixed schema."""
+    """Landed response files under ``source_dir`` (a folder or a pattern) as a stream with a fixed schema."""
     reader = spark.readStream.schema(schemas.RESPONSES)
-    if file_glob is not None:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)
@@ -78,7 +76,7 @@ def _ingest_batch(spark: SparkSession, store_path: str, base: DataFrame | None):
 
 def start_ingest(spark: SparkSession, source_dir: str, store_path: str, checkpoint: str,
                  base: DataFrame | None = None, symbols: DataFrame | None = None,
-                 file_glob: str | None = None, available_now: bool = True,
+                 available_now: bool = True,
                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the ingest stream from ``source_dir`` into the store folder ``store_path``.
 
@@ -88,7 +86,7 @@ def start_ingest(spark: SparkSession, source_dir: str, store_path: str, checkpoi
     stops; otherwise the query keeps running.
     """
     ensure_store(spark, store_path)
-    stream = response_stream(spark, source_dir, file_glob, max_files_per_trigger)
+    stream = response_stream(spark, source_dir, max_files_per_trigger)
     if symbols is not None:
         stream = stream.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
     writer = (stream.writeStream
