@@ -34,11 +34,11 @@ VALUES = 24
 CHUNK = 4
 WRONG = 2  # values that may differ in the chunk that pigeonhole promises
 DISTANCE = VALUES // CHUNK * (WRONG + 1) - 1
-CENTRES = 8  # members of a key that all others are compared with at first
+CENTRES = 3  # members of a key that all others are compared with at first
 BLOCK = 1000
-SKETCH = 256  # one-byte MinHash values of the longer sketch
-# Sketches of a pair at 0.75 agree in 192 places on average; fewer than these have a chance of 1 in 10 million.
-LEAST_AGREEING = 156
+SKETCH = 1024  # one-byte MinHash values of the longer sketch
+# Sketches of a pair at 0.75 agree in 769 places on average; fewer than these have a chance of 1 in 10 million.
+LEAST_AGREEING = 697
 
 _SEEDS = mix(np.arange(1, 2 * (VALUES + SKETCH) + 1, dtype=np.uint64)).reshape(-1, 2).T | np.uint64(1)
 
@@ -133,9 +133,13 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int = SIMILARITY_PERCE
             .select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long"))
 
 
-def unsettled_pairs(members: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
+def unsettled_pairs(members: DataFrame, components: DataFrame, sets: DataFrame,
+                    closest_only: bool = False) -> DataFrame:
     """Pairs with close sketches under a common key that no link connects yet.
 
+    With ``closest_only``, each member is paired only with its closest match in
+    a block, which links most members that can be linked at little cost.
+
     A key's members are cut into blocks, and every two blocks meet in one group,
     so no group holds more than about two blocks however common the key is.
     """
@@ -158,7 +162,9 @@ def unsettled_pairs(members: DataFrame, components: DataFrame, sets: DataFrame)
         found = []
         for i in left:
             near = right[(component[right] != component[i])]
-            near = near[np.count_nonzero(sketches[near] == sketches[i], axis=1) >= LEAST_AGREEING]
+            agreeing = np.count_nonzero(sketches[near] == sketches[i], axis=1)
+            near = near[agreeing >= LEAST_AGREEING] if not closest_only else near[
+                (agreeing >= LEAST_AGREEING) & (np.arange(len(near)) == (agreeing.argmax() if len(near) else 0))]
             found += [(min(node[i], x), max(node[i], x)) for x in node[near]]
         found = sorted(set(found))
         return pa.table({"a": pa.array([int(x[0]) for x in found], pa.int64()),
@@ -196,11 +202,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
              .select(F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b")).distinct())
     links = reliable_checkpoint(confirmed(stars, sets))
     components = smallest_reachable(links)
-    rest = reliable_checkpoint(confirmed(
-        unsettled_pairs(members, components, sets), sets))
-    if rest.limit(1).count():
-        components = smallest_reachable(rest.unionByName(components.select(
-            F.col("component").alias("a"), F.col("node").alias("b"))))
+    for closest_only in (True, False):
+        rest = reliable_checkpoint(confirmed(unsettled_pairs(members, components, sets, closest_only), sets))
+        if rest.limit(1).count():
+            components = smallest_reachable(rest.unionByName(components.select(
+                F.col("component").alias("a"), F.col("node").alias("b"))))
 
     grouped = nodes.join(components, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component"))

@@ -19,10 +19,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerpulse.llm.texts import _BYTE_VALUE, find_words, hash_words, mix, text_blocks
+from tickerpulse.llm.texts import find_words, hash_words, mix, powers, text_blocks
 from tickerpulse.session import reliable_checkpoint, work_dir
 
 PLACE_BITS = np.uint64(28)
@@ -31,6 +31,7 @@ MOST_DIFFERENT = 1000
 BLOCK_BYTES = 1 << 18  # passages judged together; more if one key has more
 CUT = 2
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_STEP), -1, 1 << 64))
 
 PASSAGES = "doc_id long, key long, print long, first long, windows long, back long, content binary"
 
@@ -66,17 +67,14 @@ def _run_hashes(values: np.ndarray, n: int) -> np.ndarray:
 
 
 def _prefix_sums(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Polynomial prefix hashes, and the powers to compare them at different places."""
-    factors = np.full(len(values) + 1, _STEP, np.uint64)
-    factors[0] = 1
-    factors = np.multiply.accumulate(factors)
-    return np.append(np.uint64(0), np.cumsum(values * factors[:-1], dtype=np.uint64)), factors
+    """Polynomial prefix hashes, and the inverse powers that move a part of them to the start."""
+    sums = np.cumsum(values * powers(len(values), _STEP)[:len(values)], dtype=np.uint64)
+    return np.append(np.uint64(0), sums), powers(len(values) + 1, _INVERSE)
 
 
 def _content_hash(sums: np.ndarray, factors: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """Hash of the values from ``first`` to ``last`` (exclusive), wherever they stand."""
-    top = len(factors) - 1
-    return mix((sums[last] - sums[first]) * factors[top - first] + (last - first).astype(np.uint64))
+    return mix((sums[last] - sums[first]) * factors[first] + (last - first).astype(np.uint64))
 
 
 def find_passages(kind: WindowKind, hashes: np.ndarray, offsets: np.ndarray):

@@ -74,8 +74,13 @@ def train(strings: DataFrame, smoothing: float = 1.0) -> list[float]:
     size = len(ALPHABET) + 1  # place 0: any other character
     counts = {(bool(s), a * size + b): n for s, a, b, n in
               transitions(strings).groupBy("secret", "first", "second").count().collect()}
-    rows = {(s, a): sum(counts.get((s, a * size + b), 0) for b in range(size)) for s in (True, False) for a in range(size)}
-    chance = lambda s, a, b: (counts.get((s, a * size + b), 0) + smoothing) / (rows[s, a] + smoothing * size)
+    before = {(s, a): sum(counts.get((s, a * size + b), 0) for b in range(size)) for s in (True, False) for a in range(size)}
+    after = {(s, b): sum(counts.get((s, a * size + b), 0) for a in range(size)) for s in (True, False) for b in range(size)}
+    total = {s: sum(before[s, a] for a in range(size)) for s in (True, False)}
+    # Rare pairs fall back on how common their second character is.
+    single = lambda s, b: (after[s, b] + smoothing) / (total[s] + smoothing * size)
+    chance = lambda s, a, b: ((counts.get((s, a * size + b), 0) + smoothing * size * single(s, b))
+                              / (before[s, a] + smoothing * size))
     return [math.log(chance(True, a, b) / chance(False, a, b)) for a in range(size) for b in range(size)]
 
 
