@@ -20,7 +20,7 @@ from tickerpulse.llm.texts import LOWER, text_blocks
 
 SLOTS_LOG2 = 20
 ORDERS = (4, 5, 7, 9)
-TRAINING_TEXTS = 3000  # of each label
+TRAINING_TEXTS = 2000  # of each label; their features take about 30 KB each on the driver
 THRESHOLD = 0.7
 
 
@@ -66,15 +66,16 @@ def fit(features: list[np.ndarray], toxic: np.ndarray, smoothing: float = 1.0, p
     toxic = np.asarray(toxic, dtype=float)
     if not len(toxic) or toxic.min() == toxic.max():
         return ToxicityModel(np.zeros(size, np.float32), 30.0 if len(toxic) and toxic[0] else -30.0)
-    slots = np.concatenate(features)
-    rows = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    bad = np.bincount(slots, weights=toxic[rows], minlength=size)
-    good = np.bincount(slots, minlength=size) - bad
+    bad, good = np.zeros(size), np.zeros(size)
+    for found, label in zip(features, toxic):
+        (bad if label else good)[found] += 1  # a text has each slot once
     ratio = (np.log((bad + smoothing) / (toxic.sum() + 2 * smoothing))
              - np.log((good + smoothing) / ((1 - toxic).sum() + 2 * smoothing)))
     error = np.sqrt(1 / (bad + smoothing) + 1 / (good + smoothing))
-    telling = (np.abs(ratio) >= least_evidence * error)[slots]
-    slots, rows = slots[telling], rows[telling]
+    telling = np.abs(ratio) >= least_evidence * error
+    features = [found[telling[found]] for found in features]
+    slots = np.concatenate(features)
+    rows = np.repeat(np.arange(len(features)), [len(f) for f in features])
     values = ratio[slots]
     # Adam on the logistic loss; the whole sample is one batch.
     weights, bias = np.zeros(size), 0.0
@@ -116,7 +117,7 @@ def train(labelled: DataFrame, per_label: int = TRAINING_TEXTS) -> ToxicityModel
                 [rows.column("toxic").cast(pa.int32()), pa.array(found, pa.binary())], ["toxic", "slots"])
 
     sample = texts.mapInArrow(featurize, "toxic int, slots binary").toArrow()
-    return fit([np.frombuffer(b, np.int32) for b in sample["slots"].to_pylist()],
+    return fit([np.frombuffer(b.as_buffer(), np.int32) for b in sample["slots"]],
                sample["toxic"].to_numpy())
 
 
