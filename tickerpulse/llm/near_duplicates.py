@@ -11,8 +11,9 @@ always meet under one of the 36 keys.
 Links are confirmed on full shingle sets.  Texts with equal sets are one node.
 Under each key all members are first compared with a few of them, which covers
 every pair of a small key.  Where a larger key still has members in different
-components, all pairs between components are compared by longer sketches, in
-blocks of bounded size, and only those that may be similar enough go on.
+components, all pairs between components are compared on full sets, in blocks
+of bounded size.  A block returns only links that join two components, so their
+number never exceeds that of its members.
 """
 
 from __future__ import annotations
@@ -35,12 +36,9 @@ CHUNK = 4
 WRONG = 2  # values that may differ in the chunk that pigeonhole promises
 DISTANCE = VALUES // CHUNK * (WRONG + 1) - 1
 CENTRES = 3  # members of a key that all others are compared with at first
-BLOCK = 1000
-SKETCH = 1024  # one-byte MinHash values of the longer sketch
-# Sketches of a pair at 0.75 agree in 769 places on average; fewer than these have a chance of 1 in 10 million.
-LEAST_AGREEING = 697
+BLOCK = 1 << 19  # shingles of a key's members compared in one task; two blocks meet at a time
 
-_SEEDS = mix(np.arange(1, 2 * (VALUES + SKETCH) + 1, dtype=np.uint64)).reshape(-1, 2).T | np.uint64(1)
+_SEEDS = mix(np.arange(1, 2 * VALUES + 1, dtype=np.uint64)).reshape(-1, 2).T | np.uint64(1)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, n: int = SHINGLE) -> list[np.ndarray]:
@@ -64,13 +62,13 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, n: int = SHINGLE) -> lis
     return sets
 
 
-def signatures(sets: list[np.ndarray], first: int = 0, last: int = VALUES) -> np.ndarray:
-    """MinHash values ``first`` to ``last`` of non-empty sets, one row each."""
-    out = np.empty((len(sets), last - first), np.uint32)
+def signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """MinHash values of non-empty sets, one row each."""
+    out = np.empty((len(sets), VALUES), np.uint32)
     if sets:
         values, starts = np.concatenate(sets), np.cumsum([0, *map(len, sets[:-1])])
-        for k in range(first, last):
-            out[:, k - first] = np.minimum.reduceat((values ^ _SEEDS[0, k]) * _SEEDS[1, k] >> np.uint64(32), starts)
+        for k in range(VALUES):
+            out[:, k] = np.minimum.reduceat((values ^ _SEEDS[0, k]) * _SEEDS[1, k] >> np.uint64(32), starts)
     return out
 
 
@@ -104,17 +102,18 @@ def describe(documents: DataFrame) -> DataFrame:
 
 
 def keyed(nodes: DataFrame) -> DataFrame:
-    """One row per key of each node: ``key``, ``node``."""
+    """One row per key of each node: ``key``, ``node``, ``n_shingles``."""
     def emit(batches):
         for batch in batches:
             if batch.num_rows:
                 signed = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint32).reshape(-1, VALUES)
                 keys = index_keys(signed)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.ravel()), pa.array(np.repeat(batch.column("node").to_numpy(), keys.shape[1]))],
-                    ["key", "node"])
+                node, size = (np.repeat(batch.column(c).to_numpy(), keys.shape[1]) for c in ("node", "n_shingles"))
+                yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(node), pa.array(size)],
+                                                 ["key", "node", "n_shingles"])
 
-    return nodes.select("node", "signature").mapInArrow(emit, "key long, node long")
+    return (nodes.select("node", "n_shingles", "signature")
+            .mapInArrow(emit, "key long, node long, n_shingles long"))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -133,44 +132,56 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int = SIMILARITY_PERCE
             .select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long"))
 
 
-def unsettled_pairs(members: DataFrame, components: DataFrame, sets: DataFrame,
-                    closest_only: bool = False) -> DataFrame:
-    """Pairs with close sketches under a common key that no link connects yet.
+def joining_links(nodes: np.ndarray, components: np.ndarray, sets: list[np.ndarray],
+                  percent: int = SIMILARITY_PERCENT) -> list[tuple[int, int]]:
+    """Links between similar sets that together join all components which any link joins.
 
-    With ``closest_only``, each member is paired only with its closest match in
-    a block, which links most members that can be linked at little cost.
+    Every pair of different components has a member outside the largest one, so
+    only these are compared with all others.
+    """
+    sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    shingles = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    labels = np.unique(components, return_inverse=True)[1]
+    inside = np.zeros(shingles.max() + 1, np.int32)
+    links = []
+    for x in np.flatnonzero(labels != np.bincount(labels).argmax()):
+        own = shingles[starts[x]:starts[x] + sizes[x]]
+        inside[own] = 1
+        shared = np.add.reduceat(inside[shingles], starts)
+        inside[own] = 0
+        similar = np.flatnonzero((labels != labels[x]) & (100 * shared >= percent * (sizes[x] + sizes - shared)))
+        joined, first = np.unique(labels[similar], return_index=True)
+        links += [(int(nodes[x]), int(nodes[y])) for y in similar[first]]
+        labels[np.isin(labels, joined)] = labels[x]
+    return links
+
+
+def unsettled_links(members: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between members of a common key that are in different components so far.
 
     A key's members are cut into blocks, and every two blocks meet in one group,
     so no group holds more than about two blocks however common the key is.
     """
     placed = (members.join(components, "node", "left")
-              .select("key", "node", F.coalesce("component", "node").alias("component")))
-    split = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"),
-                                       F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+              .select("key", "node", "n_shingles", F.coalesce("component", "node").alias("component")))
+    split = (placed.groupBy("key")
+             .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"),
+                  F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"))
              .where((F.col("low") < F.col("high")) & (F.col("size") > CENTRES + 1)).select("key", "blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = (placed.join(split, "key").join(sets.select("node", "sketch"), "node")
-             .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = (placed.join(split, "key").join(sets, "node")
+             .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .where("blocks = 1 or own != other")  # a block's own pairs are compared wherever it meets another
              .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                     "own", "node", "component", "sketch"))
-
-    def compare(key, group):
-        rows = group.to_pydict()
-        node, component, own = (np.array(rows[c]) for c in ("node", "component", "own"))
-        sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(-1, SKETCH)
-        left, right = np.flatnonzero(own == key[1].as_py()), np.flatnonzero(own == key[2].as_py())
-        found = []
-        for i in left:
-            near = right[(component[right] != component[i])]
-            agreeing = np.count_nonzero(sketches[near] == sketches[i], axis=1)
-            near = near[agreeing >= LEAST_AGREEING] if not closest_only else near[
-                (agreeing >= LEAST_AGREEING) & (np.arange(len(near)) == (agreeing.argmax() if len(near) else 0))]
-            found += [(min(node[i], x), max(node[i], x)) for x in node[near]]
-        found = sorted(set(found))
-        return pa.table({"a": pa.array([int(x[0]) for x in found], pa.int64()),
-                         "b": pa.array([int(x[1]) for x in found], pa.int64())})
-
-    return dealt.groupBy("key", "i", "j").applyInArrow(compare, "a long, b long").distinct()
+                     "node", "component", "shingles"))
+
+    def compare(group):
+        links = joining_links(group["node"].to_numpy(), group["component"].to_numpy(),
+                              [np.frombuffer(s.as_buffer(), np.uint64) for s in group["shingles"]])
+        return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
+
+    return dealt.groupBy("key", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -187,7 +198,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     describe(documents).write.parquet(path)
     described = spark.read.parquet(path)
     nodes = (described.where("signature is not null and doc_id is not null").groupBy("fingerprint")
-             .agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature")))
+             .agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature"),
+                  F.first("n_shingles").alias("n_shingles")))
     nodes = reliable_checkpoint(nodes)
 
     keys = keyed(nodes)
@@ -202,11 +214,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
              .select(F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b")).distinct())
     links = reliable_checkpoint(confirmed(stars, sets))
     components = smallest_reachable(links)
-    for closest_only in (True, False):
-        rest = reliable_checkpoint(confirmed(unsettled_pairs(members, components, sets, closest_only), sets))
-        if rest.limit(1).count():
-            components = smallest_reachable(rest.unionByName(components.select(
-                F.col("component").alias("a"), F.col("node").alias("b"))))
+    rest = reliable_checkpoint(unsettled_links(members, components, sets))
+    if rest.limit(1).count():
+        components = smallest_reachable(rest.unionByName(components.select(
+            F.col("component").alias("a"), F.col("node").alias("b"))))
 
     grouped = nodes.join(components, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component"))
@@ -217,16 +228,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def _write_sets(documents: DataFrame, path: str) -> DataFrame:
-    """Write the full shingle sets of some documents, as sorted 64-bit hashes, and their sketches."""
+    """Write the full shingle sets of some documents, as sorted 64-bit hashes."""
     def collect(batches):
         for rows, data, offsets in text_blocks(batches):
             sets = shingle_sets(data, offsets)
-            sketches = signatures(sets, VALUES, VALUES + SKETCH).astype(np.uint8)
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array([s.tobytes() for s in sets], pa.binary()),
-                 pa.array([s.tobytes() for s in sketches], pa.binary())], ["node", "shingles", "sketch"])
+                [rows.column("doc_id"), pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"])
 
-    documents.mapInArrow(collect, "node long, shingles binary, sketch binary").dropDuplicates(["node"]).write.parquet(path)
+    documents.mapInArrow(collect, "node long, shingles binary").dropDuplicates(["node"]).write.parquet(path)
     return documents.sparkSession.read.parquet(path)
 
 
