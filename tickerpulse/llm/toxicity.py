@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.llm.texts import LOWER, text_blocks
+from tickerpulse.session import work_dir
 
 SLOTS_LOG2 = 20
 ORDERS = (4, 5, 7, 9)
-TRAINING_TEXTS = 2000  # of each label; their features take about 30 KB each on the driver
+TRAINING_TEXTS = 2000  # of each label
 THRESHOLD = 0.7
 
 
@@ -53,27 +54,22 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[slots].sum(), -30, 30))))
 
 
-def fit(features: list[np.ndarray], toxic: np.ndarray, smoothing: float = 1.0, penalty: float = 1.0,
-        least_evidence: float = 3.0, steps: int = 120) -> ToxicityModel:
-    """Learn weights from the features of labelled texts.
+def log_count_ratios(bad: np.ndarray, good: np.ndarray, n_bad: int, n_good: int, smoothing: float = 1.0,
+                     least_evidence: float = 3.0) -> np.ndarray:
+    """How much more often each feature occurs in toxic than in clean texts, as a logarithm.
 
-    Features whose log-count ratio is within ``least_evidence`` standard errors
-    of 0 may differ by chance and are left out.
-    Without texts of both labels there is nothing to tell apart, and every
-    text gets the share of toxic ones (0 without any texts).
+    ``bad`` and ``good`` count the texts with each feature.  A ratio within
+    ``least_evidence`` standard errors of 0 may be chance and is set to 0.
     """
-    size = 1 << SLOTS_LOG2
-    toxic = np.asarray(toxic, dtype=float)
-    if not len(toxic) or toxic.min() == toxic.max():
-        return ToxicityModel(np.zeros(size, np.float32), 30.0 if len(toxic) and toxic[0] else -30.0)
-    bad, good = np.zeros(size), np.zeros(size)
-    for found, label in zip(features, toxic):
-        (bad if label else good)[found] += 1  # a text has each slot once
-    ratio = (np.log((bad + smoothing) / (toxic.sum() + 2 * smoothing))
-             - np.log((good + smoothing) / ((1 - toxic).sum() + 2 * smoothing)))
+    ratio = np.log((bad + smoothing) / (n_bad + 2 * smoothing)) - np.log((good + smoothing) / (n_good + 2 * smoothing))
     error = np.sqrt(1 / (bad + smoothing) + 1 / (good + smoothing))
-    telling = np.abs(ratio) >= least_evidence * error
-    features = [found[telling[found]] for found in features]
+    return np.where(np.abs(ratio) >= least_evidence * error, ratio, 0)
+
+
+def fit(features: list[np.ndarray], toxic: np.ndarray, ratio: np.ndarray, penalty: float = 1.0,
+        steps: int = 120) -> ToxicityModel:
+    """Learn weights from the telling features of texts of both labels, each scaled by its ratio."""
+    size, toxic = len(ratio), np.asarray(toxic, dtype=float)
     slots = np.concatenate(features)
     rows = np.repeat(np.arange(len(features)), [len(f) for f in features])
     values = ratio[slots]
@@ -103,22 +99,45 @@ def labelled_sample(texts: DataFrame, per_label: int = TRAINING_TEXTS) -> DataFr
 def train(labelled: DataFrame, per_label: int = TRAINING_TEXTS) -> ToxicityModel:
     """Fit a model on a bounded sample of ``labelled`` (``doc_id``, ``text``, ``toxic``).
 
-    The driver receives the distinct n-gram slots of the sampled texts, not the
-    texts: at most ``2 * per_label`` rows of at most 1 MB, usually of some KB.
-    Rows with another label than 0 or 1 are left out.
+    The features of the sample are written once and counted by Spark.  The
+    driver receives the counts, at most one row a slot, and then only the
+    features that tell the labels apart.  Rows with another label than 0 or 1
+    are left out.  Without texts of both labels there is nothing to learn, and
+    every text gets the share of toxic ones (0 without any texts).
     """
+    spark = labelled.sparkSession
     ids = labelled_sample(labelled.select("doc_id", "toxic"), per_label)
     texts = labelled.select("doc_id", "text").join(ids, "doc_id")
 
     def featurize(batches):
         for rows, data, offsets in text_blocks(batches):
-            found = [f.astype(np.int32).tobytes() for f in text_features(data, offsets)]
+            found = [f.astype(np.int32) for f in text_features(data, offsets)]
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("toxic").cast(pa.int32()), pa.array(found, pa.list_(pa.int32()))], ["toxic", "slots"])
+
+    path = work_dir(spark, "toxicity_features")
+    texts.mapInArrow(featurize, "toxic int, slots array<int>").write.parquet(path)
+    sample = spark.read.parquet(path)
+    size = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    if len(size) < 2:
+        return ToxicityModel(np.zeros(1 << SLOTS_LOG2, np.float32), 30.0 if 1 in size else -30.0)
+
+    counts = (sample.select("toxic", F.explode("slots").alias("slot")).groupBy("slot")
+              .agg(F.sum("toxic").alias("bad"), F.count_if(F.col("toxic") == 0).alias("good")).toArrow())
+    bad, good = np.zeros(1 << SLOTS_LOG2), np.zeros(1 << SLOTS_LOG2)
+    bad[counts["slot"]], good[counts["slot"]] = counts["bad"], counts["good"]
+    ratio = log_count_ratios(bad, good, size[1], size[0])
+    shared = spark.sparkContext.broadcast(ratio != 0)
+
+    def keep_telling(batches):
+        for batch in batches:
+            slots = [s.values.to_numpy() for s in batch.column("slots")]
             yield pa.RecordBatch.from_arrays(
-                [rows.column("toxic").cast(pa.int32()), pa.array(found, pa.binary())], ["toxic", "slots"])
+                [batch.column("toxic"), pa.array([s[shared.value[s]].tobytes() for s in slots], pa.binary())],
+                ["toxic", "slots"])
 
-    sample = texts.mapInArrow(featurize, "toxic int, slots binary").toArrow()
-    return fit([np.frombuffer(b.as_buffer(), np.int32) for b in sample["slots"]],
-               sample["toxic"].to_numpy())
+    telling = sample.mapInArrow(keep_telling, "toxic int, slots binary").toArrow()
+    return fit([np.frombuffer(s.as_buffer(), np.int32) for s in telling["slots"]], telling["toxic"].to_numpy(), ratio)
 
 
 def add_scores(documents: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
