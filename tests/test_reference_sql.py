@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from compare import assert_same_rows
 
-from tickerpulse.plans import activity, exports, gaps, ingest, market, sentiment, streams
+from tickerpulse.plans import activity, exports, gaps, ingest, market, sentiment, signals, streams
 
 TABLES = ["messages", "prices", "watchlists", "user_messages", "user_lists", "responses", "symbol_pages"]
 
@@ -80,6 +80,10 @@ CASES = {
                                 ["symbol", "id"]),
     "stream_session_counts": (streams.stream_session_counts, streams.STREAMED_SESSION_COUNTS_SQL,
                               ["symbol", "day"]),
+    "export_list_volumes": (exports.export_list_volumes, exports.LIST_VOLUMES_SQL, ["list_name", "symbol"]),
+    "sentiment_backtest": (signals.sentiment_backtest, signals.SENTIMENT_FIFTHS_SQL, ["day"]),
+    "signal_grid": (signals.signal_grid, signals.RANK_CORRELATIONS_SQL, ["window_days", "horizon"]),
+    "walk_forward_forecast": (signals.walk_forward_forecast, signals.MONTHLY_LINES_SQL, ["month"]),
     "sentiment_surprise": (sentiment.sentiment_surprise, sentiment.SENTIMENT_SURPRISE_SQL, ["symbol", "day"]),
 }
 

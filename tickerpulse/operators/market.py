@@ -7,7 +7,9 @@ bounded by the calendar (one row per symbol and day).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.functions import calendar_day, intraday_return, simple_return
@@ -23,14 +25,18 @@ def _by_day() -> Window:
     return Window.partitionBy("symbol").orderBy("day")
 
 
-def forward_return(bars: DataFrame, days: int = FORWARD_DAYS) -> DataFrame:
-    """The ``days``-row forward return: buy at the next row's open, sell at the close
-    ``days`` rows ahead.  NULL when fewer rows follow, a price is NULL or the buy
-    open is 0."""
+def forward_returns(bars: DataFrame, horizons: Sequence[int], *columns: str) -> DataFrame:
+    """The n-row forward return for each n of ``horizons``: buy at the next row's open,
+    sell at the close n rows ahead.  NULL when fewer rows follow, a price is NULL or
+    the buy open is 0."""
     buy = F.lead("open", 1).over(_by_day())
-    sell = F.lead("close", days).over(_by_day())
-    return bars.select("symbol", "day", "open", "close",
-                       simple_return(buy, sell).alias(f"return_{days}d"))
+    return bars.select("symbol", "day", "open", "close", *columns, *[
+        simple_return(buy, F.lead("close", n).over(_by_day())).alias(f"return_{n}d") for n in dict.fromkeys(horizons)])
+
+
+def forward_return(bars: DataFrame, days: int = FORWARD_DAYS) -> DataFrame:
+    """The ``days``-row forward return; see :func:`forward_returns`."""
+    return forward_returns(bars, [days])
 
 
 def intraday_changes(bars: DataFrame) -> DataFrame:
@@ -106,6 +112,11 @@ def last_days(series: DataFrame, k: int = TAIL_ROWS, rank: str = "k") -> DataFra
     return ranked.where(F.col(rank) <= k)
 
 
+def correlation(x: Column | str, y: Column | str) -> Column:
+    """Pearson correlation of a group; NULL when a side doesn't vary (where ``corr`` would raise an error)."""
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+
+
 def return_sentiment_correlation(joined: DataFrame, days: int = FORWARD_DAYS,
                                  min_pairs: int = MIN_CORRELATION_PAIRS) -> DataFrame:
     """Pearson correlation of 7-day rolling sentiment with the forward return.
@@ -119,7 +130,7 @@ def return_sentiment_correlation(joined: DataFrame, days: int = FORWARD_DAYS,
     y = F.when(both, ret)
     agg = joined.groupBy("symbol").agg(
         F.count_if(both).alias("n_pairs"),
-        F.corr(x, y).alias("_corr"),
+        correlation(x, y).alias("_corr"),
         F.var_pop(x).alias("_vx"),
         F.var_pop(y).alias("_vy"),
     )

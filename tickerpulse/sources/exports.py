@@ -36,6 +36,19 @@ def read_symbol_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
             .csv(path))
 
 
+def write_list_volume_csv(volume: DataFrame, entries: DataFrame, path: str) -> None:
+    """Daily volume of each listed symbol as a CSV file of ``day,n``, in a folder per list and symbol."""
+    (volume.join(entries, "symbol").repartition("list_name", "symbol")
+     .sortWithinPartitions("list_name", "symbol", "day")
+     .select("list_name", "symbol", "day", "n")
+     .write.mode("errorifexists").option("header", True).option("dateFormat", "yyyy-MM-dd")
+     .partitionBy("list_name", "symbol").csv(path))
+
+
+def read_list_volume_csv(spark: SparkSession, path: str) -> DataFrame:
+    return read_symbol_csv(spark, path, "day date, n bigint, list_name string")
+
+
 def write_volume_csv(volume: DataFrame, path: str) -> None:
     """Daily post volume (symbol, day, n) as CSV files of ``day,n``."""
     write_symbol_csv(volume, path, {"day": "day", "n": "n"})
