@@ -30,6 +30,7 @@ FILTER_WORDS_LOG2 = 21  # 16 MB, sent to all tasks
 MOST_DIFFERENT = 1000
 BLOCK_BYTES = 1 << 18  # passages judged together; more if one key has more
 CUT = 2
+SENT_KEYS = 1 << 20  # lists of up to this many keys (8 MB) go to all tasks
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_STEP), -1, 1 << 64))
 
@@ -169,19 +170,30 @@ def _passages(doc_ids, keys, hashes, stored, first, windows, back, base, kind) -
          pa.array(content, pa.binary())], [c.split()[0] for c in PASSAGES.split(", ")])
 
 
+def _list_keys(keys: DataFrame) -> tuple[DataFrame, int]:
+    """A checkpoint of ``keys`` to join passages with, and their number.
+
+    A short list is sent to all tasks, so that the copies of a very common
+    passage aren't gathered by key before they are added up.
+    """
+    keys = reliable_checkpoint(keys)
+    number = keys.count()
+    return (F.broadcast(keys) if number <= SENT_KEYS else keys), number
+
+
 def _without_common_keys(passages: DataFrame, kind: WindowKind) -> DataFrame:
     """Cut passages of keys with many different ones until there are no such keys."""
     done, reach = [], kind.length - kind.gram + 1
     while reach > 1:
-        common = reliable_checkpoint(
+        common, number = _list_keys(
             passages.select("key", "print").distinct().groupBy("key").count()
             .where(F.col("count") > MOST_DIFFERENT).select("key"))
-        if not common.limit(1).count():
+        if not number:
             break
         done.append(passages.join(common, "key", "left_anti"))
         reach = -(-reach // CUT)
         cut = reliable_checkpoint(_cut_passages(passages.join(common, "key", "left_semi"), kind, reach))
-        again = cut.groupBy("key").count().where("count > 1").select("key")
+        again, _ = _list_keys(cut.groupBy("key").count().where("count > 1").select("key"))
         passages = cut.join(again, "key", "left_semi")
     for rows in done:
         passages = passages.unionByName(rows)
