@@ -13,6 +13,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerpulse.llm.passages import (WindowKind, _content_hash, _prefix_sums, merge_ranges, repeated_passages,
                                       repeated_ranges)
@@ -105,11 +106,16 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Every copy is removed, the first one too, and copies within one text count.
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs)
-    and ``kept`` (the remaining bytes).  A null text counts as empty.
+    and ``kept`` (the remaining bytes).  A null text counts as empty.  Rows with a
+    null ``doc_id`` are searched like all others and keep their null.
     """
     kind = WindowKind(length, 16, words=False)
     judge = lambda contents, times, doc_ids, keys: repeated_passage_windows(contents, times, keys, length)
-    ranges = repeated_ranges(repeated_passages(documents, kind), kind, judge)
+    # Rows without an id go by their text: equal texts lose the same bytes.
+    documents = documents.select("doc_id", "text", F.coalesce(
+        "doc_id", F.when(F.col("text").isNotNull(), F.xxhash64("text"))).alias("place"))
+    searched = documents.select(F.col("place").alias("doc_id"), "text")
+    ranges = repeated_ranges(repeated_passages(searched, kind), kind, judge).withColumnRenamed("doc_id", "place")
 
     def remove(batches):
         for batch in batches:
@@ -126,7 +132,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                 [pa.array([r[i] for r in rows], k) for i, k in enumerate([pa.int64()] * 4 + [pa.binary()])],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return (documents.select("doc_id", "text").join(ranges, "doc_id", "left")
+    return (documents.join(ranges, "place", "left")
             .mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 

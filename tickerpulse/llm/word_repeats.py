@@ -97,7 +97,8 @@ def remove_earlier_text(documents: DataFrame, length: int = LENGTH) -> DataFrame
 
     Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the remaining
     words joined by single spaces.  The smallest document keeps its copy; a
-    window that repeats within one document only stays.  A null text has no words.
+    window that repeats within one document only stays.  A null text has no words.  A row with a null ``doc_id`` has no
+    place in the order: it keeps all its words and removes none from others.
     """
     kind = WindowKind(length, 8, words=True)
     judge = lambda contents, times, doc_ids, keys: earlier_windows(contents, doc_ids, keys, length)
