@@ -3,8 +3,8 @@
 A text's features are the distinct character n-grams of its lower-cased UTF-8
 bytes, hashed to a fixed number of slots.  Each feature counts as the logarithm
 of how much more often it occurs in toxic than in clean training texts, and a
-logistic regression learns weights for these values.  The model is a vector of
-fixed size, so every task gets a copy; texts are scored whole.
+logistic regression learns weights for these values.  All labelled texts are
+counted; the regression sees a sample.  The model is a vector of fixed size, so every task gets a copy; texts are scored whole.
 """
 
 from __future__ import annotations
@@ -16,12 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerpulse.llm.passages import _list_keys
 from tickerpulse.llm.texts import LOWER, text_blocks
-from tickerpulse.session import work_dir
 
 SLOTS_LOG2 = 20
 ORDERS = (4, 5, 7, 9)
-TRAINING_TEXTS = 2000  # of each label
+TRAINING_TEXTS = 3000  # of each label, for the regression
+FIT_TEXTS = 500  # texts whose features are added up at once
 THRESHOLD = 0.7
 
 
@@ -68,24 +69,34 @@ def log_count_ratios(bad: np.ndarray, good: np.ndarray, n_bad: int, n_good: int,
 
 def fit(features: list[np.ndarray], toxic: np.ndarray, ratio: np.ndarray, penalty: float = 1.0,
         steps: int = 120) -> ToxicityModel:
-    """Learn weights from the telling features of texts of both labels, each scaled by its ratio."""
+    """Learn weights from the telling features of texts of both labels, each scaled by its ratio.
+
+    Features that none of the texts has get the mean weight of the others.
+    """
     size, toxic = len(ratio), np.asarray(toxic, dtype=float)
-    slots = np.concatenate(features)
-    rows = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    values = ratio[slots]
-    # Adam on the logistic loss; the whole sample is one batch.
+    blocks = [slice(k, k + FIT_TEXTS) for k in range(0, len(features), FIT_TEXTS)]
+    # Adam on the logistic loss; the whole sample is one batch, summed up in blocks to save memory.
     weights, bias = np.zeros(size), 0.0
     first, second = np.zeros(size + 1), np.zeros(size + 1)
     for step in range(1, steps + 1):
-        margin = bias + np.bincount(rows, weights=values * weights[slots], minlength=len(features))
-        error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - toxic) / len(toxic)
-        slope = np.append(np.bincount(slots, weights=values * error[rows], minlength=size)
-                          + penalty / len(toxic) * weights, error.sum())
+        scaled, slope = weights * ratio, np.zeros(size + 1)
+        for block in blocks:
+            slots, lengths = np.concatenate(features[block]), [len(f) for f in features[block]]
+            margin = bias + np.bincount(np.repeat(np.arange(len(lengths)), lengths), weights=scaled[slots], minlength=len(lengths))
+            error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - toxic[block]) / len(toxic)
+            slope[:-1] += np.bincount(slots, weights=np.repeat(error, lengths), minlength=size)
+            slope[-1] += error.sum()
+        slope[:-1] = slope[:-1] * ratio + penalty / len(toxic) * weights
         first = 0.9 * first + 0.1 * slope
         second = 0.99 * second + 0.01 * slope ** 2
         move = 0.05 * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
         weights -= move[:-1]
         bias -= move[-1]
+    seen = np.zeros(size, bool)
+    for found in features:
+        seen[found] = True
+    if seen.any():
+        weights[~seen] = weights[seen].mean()
     return ToxicityModel((weights * ratio).astype(np.float32), float(bias))
 
 
@@ -96,47 +107,55 @@ def labelled_sample(texts: DataFrame, per_label: int = TRAINING_TEXTS) -> DataFr
             .unionByName(texts.where("toxic = 0").orderBy(order).limit(per_label)))
 
 
-def train(labelled: DataFrame, per_label: int = TRAINING_TEXTS) -> ToxicityModel:
-    """Fit a model on a bounded sample of ``labelled`` (``doc_id``, ``text``, ``toxic``).
+def count_features(labelled: DataFrame) -> DataFrame:
+    """Toxic and clean texts with each feature: ``slot``, ``bad``, ``good``.  Each task sums its own first.
 
-    The features of the sample are written once and counted by Spark.  The
-    driver receives the counts, at most one row a slot, and then only the
-    features that tell the labels apart.  Rows with another label than 0 or 1
-    are left out.  Without texts of both labels there is nothing to learn, and
-    every text gets the share of toxic ones (0 without any texts).
+    The slot after the last one counts all texts.
     """
-    spark = labelled.sparkSession
-    ids = labelled_sample(labelled.select("doc_id", "toxic"), per_label)
-    texts = labelled.select("doc_id", "text").join(ids, "doc_id")
-
-    def featurize(batches):
+    def count(batches):
+        total = np.zeros((2, (1 << SLOTS_LOG2) + 1), np.int64)
         for rows, data, offsets in text_blocks(batches):
-            found = [f.astype(np.int32) for f in text_features(data, offsets)]
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("toxic").cast(pa.int32()), pa.array(found, pa.list_(pa.int32()))], ["toxic", "slots"])
-
-    path = work_dir(spark, "toxicity_features")
-    texts.mapInArrow(featurize, "toxic int, slots array<int>").write.parquet(path)
-    sample = spark.read.parquet(path)
-    size = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
-    if len(size) < 2:
-        return ToxicityModel(np.zeros(1 << SLOTS_LOG2, np.float32), 30.0 if 1 in size else -30.0)
-
-    counts = (sample.select("toxic", F.explode("slots").alias("slot")).groupBy("slot")
-              .agg(F.sum("toxic").alias("bad"), F.count_if(F.col("toxic") == 0).alias("good")).toArrow())
-    bad, good = np.zeros(1 << SLOTS_LOG2), np.zeros(1 << SLOTS_LOG2)
+            for toxic, found in zip(rows.column("toxic").to_pylist(), text_features(data, offsets)):
+                total[toxic, found] += 1
+                total[toxic, -1] += 1
+        slots = np.flatnonzero(total.any(axis=0))
+        for k in range(0, len(slots), 100_000):
+            some = slots[k:k + 100_000]
+            yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(total[1, some]), pa.array(total[0, some])],
+                                             ["slot", "bad", "good"])
+
+    return (labelled.where(F.col("toxic").isin(0, 1)).select("text", F.col("toxic").cast("int").alias("toxic"))
+            .mapInArrow(count, "slot int, bad long, good long")
+            .groupBy("slot").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")))
+
+
+def train(labelled: DataFrame, per_label: int = TRAINING_TEXTS, texts: DataFrame | None = None) -> ToxicityModel:
+    """Fit a model on ``labelled`` (``doc_id``, ``text``, ``toxic``).
+
+    Spark counts the features of all texts; the driver receives at most one row
+    a slot.  Of a bounded sample it then gets the features that tell the labels
+    apart, for the regression; ``texts`` is a table to read the sample from, if
+    ``labelled`` is costly to compute again.  Rows with another label than 0 or 1 are left
+    out.  Without texts of both labels there is nothing to learn, and every text
+    gets the share of toxic ones (0 without any texts).
+    """
+    counts = count_features(labelled).toArrow()
+    bad, good = np.zeros((1 << SLOTS_LOG2) + 1), np.zeros((1 << SLOTS_LOG2) + 1)
     bad[counts["slot"]], good[counts["slot"]] = counts["bad"], counts["good"]
-    ratio = log_count_ratios(bad, good, size[1], size[0])
-    shared = spark.sparkContext.broadcast(ratio != 0)
+    if not (bad[-1] and good[-1]):
+        return ToxicityModel(np.zeros(1 << SLOTS_LOG2, np.float32), 30.0 if bad[-1] else -30.0)
+    ratio = log_count_ratios(bad[:-1], good[:-1], bad[-1], good[-1])
+    shared = labelled.sparkSession.sparkContext.broadcast(ratio != 0)
 
-    def keep_telling(batches):
-        for batch in batches:
-            slots = [s.values.to_numpy() for s in batch.column("slots")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("toxic"), pa.array([s[shared.value[s]].tobytes() for s in slots], pa.binary())],
-                ["toxic", "slots"])
+    def telling_features(batches):
+        for rows, data, offsets in text_blocks(batches):
+            found = [f[shared.value[f]].astype(np.int32).tobytes() for f in text_features(data, offsets)]
+            yield pa.RecordBatch.from_arrays([rows.column("toxic").cast(pa.int32()), pa.array(found, pa.binary())],
+                                             ["toxic", "slots"])
 
-    telling = sample.mapInArrow(keep_telling, "toxic int, slots binary").toArrow()
+    ids = labelled_sample(labelled.select("doc_id", "toxic"), per_label)
+    telling = ((labelled if texts is None else texts).select("doc_id", "text").join(F.broadcast(ids), "doc_id")
+               .mapInArrow(telling_features, "toxic int, slots binary").toArrow())
     return fit([np.frombuffer(s.as_buffer(), np.int32) for s in telling["slots"]], telling["toxic"].to_numpy(), ratio)
 
 
@@ -170,7 +189,7 @@ def train_on_labels(spark: SparkSession, root: str) -> ToxicityModel:
     labels = (spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
               .where(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1)).dropDuplicates(["doc_id"]))
     texts = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    return train(texts.join(labels, "doc_id"))
+    return train(texts.join(_list_keys(labels)[0], "doc_id"), texts=texts)
 
 
 def document_toxicity(spark: SparkSession, root: str, threshold: float = THRESHOLD) -> DataFrame:
