@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerpulse.llm.texts import mix, text_blocks
-from tickerpulse.llm.tokens import word_tokenizer
+from tickerpulse.llm.tokens import byte_tokenizer
 from tickerpulse.session import work_dir
 
 SEQUENCE = 2048
@@ -90,7 +90,7 @@ def tokenize(documents: DataFrame, vocabulary: str, path: str) -> DataFrame:
     are written once, since the range sort reads its input twice.
     """
     def encode(batches):
-        tokenizer = word_tokenizer(vocabulary)
+        tokenizer = byte_tokenizer(vocabulary)
         end = np.array([END_OF_TEXT], "<u2").tobytes()
         codec = pa.Codec("zstd", 1)
         for rows, data, offsets in text_blocks(batches, size=1 << 20):

@@ -1,82 +1,49 @@
-"""Token ids of whole texts, with the ids of words that recur kept in memory.
-
-A byte-level BPE splits a text into words before it merges bytes, so a word's
-ids do not depend on its neighbours.  Texts are cut at single spaces and line
-breaks, each new word is encoded once, and a text's ids are joined from those
-of its words.  A text with other white space around a cut is encoded whole.
-"""
+"""Token ids of whole texts, for byte-level vocabularies whose merges are listed in the order of their ids."""
 
 from __future__ import annotations
 
-import os
+import json
 from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
-from tokenizers import Tokenizer
+import tiktoken
+
+# Where a byte-level vocabulary cuts texts into words.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
-CACHED_WORDS = 400_000
+def byte_symbols() -> dict[str, int]:
+    """The byte that each character of a byte-level token stands for: itself if printable, else one from 256 on."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-class WordTokenizer:
+class ByteTokenizer:
     """Encodes texts to little-endian unsigned 16-bit ids, as bytes."""
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        vocabulary = self.tokenizer.get_vocab()
-        if len(vocabulary) > 1 << 16:
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
+        special = {t["content"]: t["id"] for t in content["added_tokens"]}
+        vocabulary = {t: i for t, i in content["model"]["vocab"].items() if t not in special}
+        merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in content["model"]["merges"]]
+        if content["pre_tokenizer"]["type"] != "ByteLevel" or merged != sorted(merged):
+            raise ValueError(f"{path} is not a byte-level vocabulary with merges in the order of their ids")
+        if max(vocabulary.values()) >= 1 << 16:
             raise ValueError("ids must fit into 16 bits")
-        self.id_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        for token, i in vocabulary.items():
-            self.id_bytes[i] = len(token)  # a byte-level token has one character a byte
-        self.line_break = len(self._ids("\n"))
-        self.words: dict[str, bytes | None] = {}
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u2").tobytes()
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words as one text and cut its ids at the words' ends."""
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        plain = []
-        for word in words:
-            if not word or word[-1].isspace():
-                self.words[word] = None
-            else:
-                plain.append(word)
-        for k in range(0, len(plain), 10_000):
-            some = plain[k:k + 10_000]
-            pieces = [w if w[0] == "\n" else " " + w for w in some]
-            ids = np.frombuffer(self._ids("".join(pieces)), "<u2")
-            ends = np.cumsum([len(p.encode()) for p in pieces])
-            cuts = 2 * np.searchsorted(np.cumsum(self.id_bytes[ids]), ends, "left") + 2
-            raw, first = ids.tobytes(), 0
-            for word, last in zip(some, cuts.tolist()):
-                self.words[word] = raw[first:last]
-                first = last
+        symbols = byte_symbols()
+        self.encoding = tiktoken.Encoding(
+            "bytes", pat_str=WORDS, special_tokens=special,
+            mergeable_ranks={bytes(symbols[c] for c in token): i for token, i in vocabulary.items()})
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
-        """The ids of every text; special tokens' names count as plain text."""
-        texts = list(texts)
-        split = [("\n" + t).replace("\n", " \n").split(" ")[1:] for t in texts]
-        new = {w for words in split for w in words}.difference(self.words)
-        if len(self.words) + len(new) > CACHED_WORDS:
-            self.words.clear()
-            new = {w for words in split for w in words}
-        self._learn(list(new))
-        out = []
-        for text, words in zip(texts, split):
-            try:
-                out.append(b"".join(map(self.words.__getitem__, words))[self.line_break:])
-            except TypeError:
-                out.append(self._ids(text))
-        return out
+        """The ids of every text; a special token's name in a text gives its id."""
+        return [np.array(self.encoding.encode(t, allowed_special="all"), "<u2").tobytes() for t in texts]
 
 
 @lru_cache(maxsize=1)
-def word_tokenizer(path: str) -> WordTokenizer:
+def byte_tokenizer(path: str) -> ByteTokenizer:
     """The tokenizer of a vocabulary file, loaded once per Python worker."""
-    return WordTokenizer(path)
+    return ByteTokenizer(path)
