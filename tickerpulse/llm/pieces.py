@@ -27,7 +27,7 @@ from tickerpulse.llm.texts import text_blocks
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "\u2581"
-KEPT_CHARACTERS = 8_000_000
+KEPT_CHARACTERS = 4_000_000
 # A superscript two counts as other, since vocabularies join it with punctuation.
 WORDS = re.compile(f"{SPACE}*(?:[^\\W\\d_\u00b2]+|(?:(?![{SPACE}\n])[\\W\\d_\u00b2])+)|{SPACE}+|\n")
 
@@ -127,7 +127,7 @@ def encode_documents(documents: DataFrame, model: str) -> DataFrame:
     """
     def encode(batches):
         vocabulary = piece_vocabulary(model)
-        for rows, data, offsets in text_blocks(batches):
+        for rows, data, offsets in text_blocks(batches, size=1 << 20):
             raw = data.tobytes()
             texts = [raw[a:b].decode() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
             yield pa.RecordBatch.from_arrays(
