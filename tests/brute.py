@@ -342,7 +342,7 @@ def walk(posts, known):
                 stopped = True
                 break
             added.append((pos, pid))
-        seen_here.add(pid)
+            seen_here.add(pid)
     return added, stopped
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickerpulse import schemas
 from tickerpulse.functions import parse_created_at, stream_id, watchers
-from tickerpulse.operators.ingest import new_posts, replay_until_seen
+from tickerpulse.operators.ingest import new_posts, next_cursor, poll_step, replay_until_seen
 from tickerpulse.plans import ingest, streams
 from tickerpulse.plans.common import posts
 from tickerpulse.sources.live_store import live_store, publish_store
@@ -59,6 +59,28 @@ def test_a_field_of_another_type_costs_no_other_post(spark):
     assert sorted(r.id for r in new_posts(flat, store).collect()) == [1, 3]
 
 
+def test_only_json_counts_as_a_page(spark):
+    page = json.dumps({"messages": [_post(1)]})
+    odd = [page + " x", page + page, page + ",{}", page + "] x", page[:-1] + "}} x", page.replace('"', "'"), "", " ", "NaN", page[:-2]]
+    other = ["7", "[]", f"[{page}]", '{"messages": {}}', '{"messages": null}', '{"errors": ["limit"]}', '"text"', "null"]
+    fine = [page, f" {page}\n", '{"messages": []}', '{"seal": 1, "messages": []}']
+    landed = _landed(spark, *odd, *other, *fine, None)
+    reasons = {r.response_id: r.reason for r in invalid_responses(landed).collect()}
+    assert reasons == {i: "invalid_json" if i < len(odd) else "no_messages" for i in range(len(odd + other))} | {
+        len(odd + other + fine): "invalid_json"}
+    assert flatten_responses(landed).count() == 2
+
+
+def test_an_untagged_copy_does_not_stop_a_walk(spark):
+    page = json.dumps({"messages": [_post(5, sentiment=None), _post(5), _post(6), _post(6, sentiment={})]})
+    store = spark.createDataFrame([], schemas.STORE)
+    landed = _landed(spark, page)
+    added = poll_step(landed, store).where("added")
+    assert [(r.id, r.pos) for r in added.orderBy("pos").collect()] == [(5, 1), (6, 2)]
+    assert next_cursor(landed, store).collect()[0].cursor == 6
+    assert sorted(r.id for r in replay_until_seen(landed, store).collect()) == [5, 6]
+
+
 def test_replay_without_a_valid_response_adds_nothing(spark):
     assert replay_until_seen(_landed(spark, "{"), spark.createDataFrame([], schemas.STORE)).count() == 0
 

@@ -68,12 +68,13 @@ def _flag_stored(elements: DataFrame, store: DataFrame) -> DataFrame:
 
 
 def _flag_repeats(elements: DataFrame) -> DataFrame:
-    """Add ``repeat``: the same id appears earlier in the same page.
+    """Add ``repeat``: a tagged post with the same id appears earlier in the same page.
 
-    Windows here are per page, which the poll API bounds to a fixed size.
+    Untagged copies were skipped, so they don't count.  Windows here are per
+    page, which the poll API bounds to a fixed size.
     """
-    same_id = Window.partitionBy("response_id", "id")
-    return elements.withColumn("repeat", F.col("pos") > F.min("pos").over(same_id))
+    tagged = F.min(F.when(is_tagged("sentiment_class"), F.col("pos"))).over(Window.partitionBy("response_id", "id"))
+    return elements.withColumn("repeat", F.coalesce(F.col("pos") > tagged, F.lit(False)))
 
 
 def newest_valid_responses(responses: DataFrame) -> DataFrame:

@@ -135,7 +135,10 @@ def dedupe_store(spark: SparkSession, root: str) -> DataFrame:
 def refresh_live_store(spark: SparkSession, root: str) -> DataFrame:
     """Add all landed posts to the live store, and report the sentiment days that changed."""
     base = work_dir(spark, "refresh_live_store")
-    before = posts(spark, root)
+    # Readers find the old store until the new one is complete.
+    write_store(posts(spark, root), f"{base}/store")
+    publish_store(spark, base, f"{base}/store")
+    before = live_store(spark, base)
     new = ingest(table(spark, root, "responses"), before, f"{base}/incoming", quarantine=f"{base}/quarantine")
     after = replace_store(before.unionByName(new.select(*before.columns)), base)
     old = daily_counts(before).select("symbol", "day", F.col("bullish").alias("old_bullish"),
@@ -216,7 +219,8 @@ WITH newest AS (
 e AS (
   SELECT p.*, p.sentiment_class IS NOT NULL AS tagged,
          EXISTS (SELECT 1 FROM messages m WHERE m.symbol = p.symbol AND m.id = p.id) AS stored,
-         p.pos > min(p.pos) OVER (PARTITION BY p.response_id, p.id) AS repeat
+         coalesce(p.pos > min(CASE WHEN p.sentiment_class IS NOT NULL THEN p.pos END)
+                            OVER (PARTITION BY p.response_id, p.id), FALSE) AS repeat
   FROM ({RESPONSE_POSTS_SQL}) p WHERE p.response_id IN (SELECT response_id FROM newest)),
 s AS (SELECT *, min(CASE WHEN tagged AND (stored OR repeat) THEN pos END)
                   OVER (PARTITION BY response_id) AS stop FROM e)"""
@@ -257,7 +261,8 @@ steps AS (
   FROM responses WHERE {_VALID_SQL}),
 el AS (
   SELECT p.response_id, p.pos, p.id, p.sentiment_class IS NOT NULL AS tagged,
-         p.pos > min(p.pos) OVER (PARTITION BY p.response_id, p.id) AS repeat
+         coalesce(p.pos > min(CASE WHEN p.sentiment_class IS NOT NULL THEN p.pos END)
+                            OVER (PARTITION BY p.response_id, p.id), FALSE) AS repeat
   FROM ({RESPONSE_POSTS_SQL}) p),
 pages AS (
   SELECT s.symbol, s.step,

@@ -50,11 +50,6 @@ POST = T.StructType([
     T.StructField("user", USER),
     T.StructField("sentiment", SENTIMENT),
 ])
-CORRUPT_RECORD = "_corrupt_record"
-PAYLOAD = T.StructType([
-    T.StructField("messages", T.ArrayType(T.StringType())),  # posts are parsed one by one
-    T.StructField(CORRUPT_RECORD, T.StringType()),
-])
 
 PRICES = T.StructType([
     T.StructField("symbol", T.StringType()),
