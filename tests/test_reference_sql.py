@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from compare import assert_same_rows
 
-from tickerpulse.plans import activity, exports, gaps, ingest, market, sentiment, signals, streams
+from tickerpulse.plans import activity, exports, gaps, ingest, labels, market, sentiment, signals, streams
 
 TABLES = ["messages", "prices", "watchlists", "user_messages", "user_lists", "responses", "symbol_pages"]
 
@@ -84,6 +84,12 @@ CASES = {
     "sentiment_backtest": (signals.sentiment_backtest, signals.SENTIMENT_FIFTHS_SQL, ["day"]),
     "signal_grid": (signals.signal_grid, signals.RANK_CORRELATIONS_SQL, ["window_days", "horizon"]),
     "walk_forward_forecast": (signals.walk_forward_forecast, signals.MONTHLY_LINES_SQL, ["month"]),
+    "label_untagged_posts": (labels.label_untagged_posts, labels.INFERRED_LABELS_SQL, ["symbol", "id"]),
+    "opening_sentiment": (signals.opening_sentiment, signals.OPENING_BELLS_SQL, ["symbol", "day"]),
+    "proven_author_sentiment": (signals.proven_author_sentiment, signals.PROVEN_AUTHORS_SQL, ["symbol", "day"]),
+    "proven_by_five": (lambda spark, data: signals.proven_author_sentiment(spark, data, 5), signals.proven_authors_sql(5),
+                       ["symbol", "day"]),
+    "backfill_plan": (streams.backfill_plan, streams.BACKFILL_RANGES_SQL, ["symbol", "from_id"]),
     "sentiment_surprise": (sentiment.sentiment_surprise, sentiment.SENTIMENT_SURPRISE_SQL, ["symbol", "day"]),
 }
 

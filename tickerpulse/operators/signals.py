@@ -11,11 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerpulse.functions import bullishness
 from tickerpulse.operators.market import FORWARD_DAYS, correlation, forward_returns
 
 GROUPS = 5
 HORIZONS = (1, 2, 7)
 MIN_PAIRS = 3
+BELL_HOUR = 12
+PROVEN_OUTCOMES = 50
 
 
 def _known(column: str) -> Column:
@@ -117,3 +120,59 @@ def walk_forward_forecast(bars: DataFrame, rolling: DataFrame, days: int = FORWA
         "month", F.col("train_rows").cast("long"), F.col("test_n").alias("test_rows"), "intercept", "slope",
         error(F.col("intercept"), F.col("slope")).alias("model_error"),
         error(F.col("mean_y"), F.lit(0.0)).alias("base_error"))
+
+
+def opening_sentiment(bars: DataFrame, counts: DataFrame, post_symbols: DataFrame, days: int = FORWARD_DAYS) -> DataFrame:
+    """The posts known at each opening bell since the one before, beside the return of buying at that open.
+
+    ``counts`` are daily counts whose days run from bell to bell and bear the
+    date of the first; each belongs to the symbol's next trading day.  A
+    symbol's first trading day has no bell before it and is left out.
+    """
+    by_day = Window.partitionBy("symbol").orderBy("day")
+    none = F.lit(0).cast("long")
+    rows = forward_returns(bars, [days]).join(post_symbols, "symbol", "left_semi").select(
+        "symbol", "day", F.lit(True).alias("bell"), none.alias("bullish"), none.alias("bearish"),
+        F.lag(f"return_{days}d").over(by_day).alias("ret"), F.lag("day").over(by_day).isNotNull().alias("later"))
+    posts = counts.select("symbol", "day", F.lit(False).alias("bell"), "bullish", "bearish",
+                          F.lit(None).cast("double").alias("ret"), F.lit(None).cast("boolean").alias("later"))
+    # Walking back in time, the last bell met is the next one after the posts.
+    back = Window.partitionBy("symbol").orderBy(F.col("day").desc(), "bell").rowsBetween(Window.unboundedPreceding, 0)
+    bells = (rows.unionByName(posts)
+             .withColumn("next", F.last(F.when(F.col("bell"), F.col("day")), ignorenulls=True).over(back))
+             .groupBy("symbol", F.col("next").alias("day"))
+             .agg(F.sum("bullish").alias("bullish"), F.sum("bearish").alias("bearish"), F.max("ret").alias("ret"),
+                  F.max("later").alias("later")))
+    return bells.where(F.col("later")).select("symbol", "day", "bullish", "bearish",
+                                              bullishness("bullish", "bearish").alias("sentiment"),
+                                              F.col("ret").alias(f"return_{days}d"))
+
+
+def proven_author_sentiment(bars: DataFrame, calls: DataFrame, outcomes: int = PROVEN_OUTCOMES,
+                            days: int = FORWARD_DAYS) -> DataFrame:
+    """Daily sentiment from authors of whose earlier calls more than half came true.
+
+    ``calls`` holds one row per bullish or bearish post, with ``symbol``, ``day``
+    (session day), ``bullish`` and ``user_id``.  An author is proven on a day for
+    which more than ``outcomes`` results of earlier calls were known the day
+    before.  Calls are added up by author and day, so a prolific author has
+    few rows, and no price or call of a later day has an effect.
+    """
+    known_on = F.lead("day", days).over(Window.partitionBy("symbol").orderBy("day"))
+    returns = (forward_returns(bars.withColumn("known_on", known_on), [days], "known_on")
+               .select("symbol", "day", "known_on", F.col(f"return_{days}d").alias("ret"))
+               .where(_known("ret") & (F.col("ret") != 0)))
+    daily = calls.where(F.col("user_id").isNotNull()).groupBy("user_id", "symbol", "day").agg(
+        F.count_if("bullish").alias("bullish"), F.count_if(~F.col("bullish")).alias("bearish"))
+    results = daily.join(returns, ["symbol", "day"]).select(
+        "user_id", F.col("known_on").alias("day"), (F.col("bullish") + F.col("bearish")).alias("known"),
+        F.when(F.col("ret") > 0, F.col("bullish")).otherwise(F.col("bearish")).alias("right"))
+    none = F.lit(0).cast("long")
+    record = (results.unionByName(daily.select("user_id", "day", none.alias("known"), none.alias("right")))
+              .groupBy("user_id", "day").agg(F.sum("known").alias("known"), F.sum("right").alias("right")))
+    before = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    proven = (record.select("user_id", "day", F.sum("known").over(before).alias("known"), F.sum("right").over(before).alias("right"))
+              .where((F.col("known") > outcomes) & (2 * F.col("right") > F.col("known"))).select("user_id", "day"))
+    return (daily.join(proven, ["user_id", "day"], "left_semi").groupBy("symbol", "day")
+            .agg(F.sum("bullish").alias("bullish"), F.sum("bearish").alias("bearish"))
+            .withColumn("sentiment", bullishness("bullish", "bearish")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from tickerpulse.functions import display_symbol
 from tickerpulse.functions import normalize_symbol as normalized
 from tickerpulse.operators import activity as ops
-from tickerpulse.operators import gaps
+from tickerpulse.operators import gaps, reach
 from tickerpulse.plans.common import DISTINCT_POSTS_SQL, LIST_ENTRIES_SQL, posts, table, utc_day_sql
+from tickerpulse.session import work_dir
 from tickerpulse.sources.lists import list_entries, list_symbols
 from tickerpulse.sources.messages import distinct_posts, only_symbols
 
@@ -106,6 +108,16 @@ def activity_ranking(spark: SparkSession, root: str) -> DataFrame:
                                 ops.user_counts(table(spark, root, "user_messages")))
 
 
+def author_reach(spark: SparkSession, root: str, spans: Sequence[int] = reach.SPANS) -> DataFrame:
+    """About how many different authors discussed each symbol over the last days.
+
+    The daily summaries are stored first; any other spans can be read from them.
+    """
+    path = work_dir(spark, "author_reach")
+    reach.daily_authors(posts(spark, root)).write.parquet(path)
+    return reach.author_reach(spark.read.parquet(path), spans)
+
+
 def cross_posted_messages(spark: SparkSession, root: str) -> DataFrame:
     """Post ids stored under more than one symbol."""
     return ops.cross_posted(posts(spark, root))

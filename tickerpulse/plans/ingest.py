@@ -159,7 +159,7 @@ def invalid_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the jobs above, over views named after the tables.
-_VALID_SQL = ("CASE WHEN json_valid(payload) THEN coalesce(json_type(payload, '$.messages') = 'ARRAY', FALSE) "
+VALID_PAGE_SQL = ("CASE WHEN json_valid(payload) THEN coalesce(json_type(payload, '$.messages') = 'ARRAY', FALSE) "
               "ELSE FALSE END")
 
 
@@ -176,11 +176,11 @@ SELECT response_id, symbol, CAST(pos AS INTEGER) AS pos,
        CAST(json_extract(payload, '$.messages[' || pos || '].user.id') AS BIGINT) AS user_id
 FROM (SELECT response_id, symbol, payload,
              unnest(range(CAST(json_array_length(payload, '$.messages') AS BIGINT))) AS pos
-      FROM responses WHERE {_VALID_SQL})"""
+      FROM responses WHERE {VALID_PAGE_SQL})"""
 QUARANTINED_RESPONSES_SQL = f"""
 SELECT response_id, symbol, fetched_at,
        CASE WHEN json_valid(payload) THEN 'no_messages' ELSE 'invalid_json' END AS reason
-FROM responses WHERE NOT ({_VALID_SQL})"""
+FROM responses WHERE NOT ({VALID_PAGE_SQL})"""
 NEW_TAGGED_POSTS_SQL = f"""
 SELECT symbol, id, created_at, body, sentiment_class, username, {POST_TIME_SQL} AS ts FROM (
   SELECT p.*, row_number() OVER (PARTITION BY p.symbol, p.id ORDER BY r.fetched_at, p.response_id, p.pos) AS k
@@ -215,7 +215,7 @@ _POLL_WALK_SQL = f"""
 WITH newest AS (
   SELECT symbol, arg_max(response_id, (fetched_at, response_id)) AS response_id,
          arg_max(json_array_length(payload, '$.messages'), (fetched_at, response_id)) AS n_posts
-  FROM responses WHERE {_VALID_SQL} GROUP BY symbol),
+  FROM responses WHERE {VALID_PAGE_SQL} GROUP BY symbol),
 e AS (
   SELECT p.*, p.sentiment_class IS NOT NULL AS tagged,
          EXISTS (SELECT 1 FROM messages m WHERE m.symbol = p.symbol AND m.id = p.id) AS stored,
@@ -258,7 +258,7 @@ WITH RECURSIVE
 steps AS (
   SELECT response_id, symbol,
          CAST(row_number() OVER (PARTITION BY symbol ORDER BY fetched_at, response_id) AS INTEGER) AS step
-  FROM responses WHERE {_VALID_SQL}),
+  FROM responses WHERE {VALID_PAGE_SQL}),
 el AS (
   SELECT p.response_id, p.pos, p.id, p.sentiment_class IS NOT NULL AS tagged,
          coalesce(p.pos > min(CASE WHEN p.sentiment_class IS NOT NULL THEN p.pos END)

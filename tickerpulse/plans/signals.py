@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerpulse.operators import sentiment as senti
 from tickerpulse.operators import signals
 from tickerpulse.plans import market
-from tickerpulse.plans.common import DEFAULT_BARS_SQL, posts
+from tickerpulse.plans.common import DEFAULT_BARS_SQL, DISTINCT_POSTS_SQL, posts, utc_day_sql
 from tickerpulse.plans.sentiment import ROLLING_INDEX_SQL
+from tickerpulse.sources.messages import post_symbols
 
 
 def _rolling(spark: SparkSession, root: str, windows: Sequence[int] = senti.ROLLING_WINDOWS) -> DataFrame:
@@ -34,6 +35,19 @@ def walk_forward_forecast(spark: SparkSession, root: str) -> DataFrame:
     return signals.walk_forward_forecast(market.scan_prices(spark, root), _rolling(spark, root, (7,)))
 
 
+def opening_sentiment(spark: SparkSession, root: str, bell_hour: int = signals.BELL_HOUR) -> DataFrame:
+    """The sentiment of all posts since the previous opening bell, beside the return of buying at this one."""
+    stored = posts(spark, root)
+    return signals.opening_sentiment(market.scan_prices(spark, root), senti.daily_counts(stored, bell_hour),
+                                     post_symbols(stored))
+
+
+def proven_author_sentiment(spark: SparkSession, root: str, outcomes: int = signals.PROVEN_OUTCOMES) -> DataFrame:
+    """The daily index of authors whose earlier calls had mostly come true."""
+    calls = senti.labelled_posts(posts(spark, root), senti.SESSION_CUTOFF_HOUR, "user_id")
+    return signals.proven_author_sentiment(market.scan_prices(spark, root), calls, outcomes)
+
+
 # Reference SQL (DuckDB) for the jobs above, over views named after the tables.
 SENTIMENT_FIFTHS_SQL = f"""
 SELECT day, n AS symbols, n // 5 AS held, avg(r) FILTER (place <= n // 5) AS long_return,
@@ -76,3 +90,36 @@ SELECT f.month, f.train_rows, count(*) AS test_rows, any_value(CASE WHEN usable
        any_value(CASE WHEN usable THEN b END) AS slope, avg(CASE WHEN usable THEN (y - a - b * x) ^ 2 END) AS model_error,
        avg(CASE WHEN usable THEN (y - mean_y) ^ 2 END) AS base_error
 FROM f JOIN r ON r.month = f.month GROUP BY f.month, f.train_rows"""
+
+_CALLS_SQL = f"""
+SELECT symbol, id, user_id, epoch(ts) AS at, {utc_day_sql("ts", 12)} AS day, lower(sentiment_class) = 'bullish' AS bull
+FROM ({DISTINCT_POSTS_SQL}) WHERE ts IS NOT NULL AND lower(sentiment_class) IN ('bullish', 'bearish')"""
+OPENING_BELLS_SQL = f"""
+WITH bells AS (
+  SELECT symbol, day, epoch(day) + 43200 AS bell, lag(epoch(day) + 43200) OVER w AS earlier, lag(return_7d) OVER w AS return_7d
+  FROM ({market.SEVEN_DAY_RETURNS_SQL}) WHERE symbol IN (SELECT symbol FROM messages)
+  WINDOW w AS (PARTITION BY symbol ORDER BY day))
+SELECT b.symbol, b.day, count(*) FILTER (c.bull) AS bullish, count(*) FILTER (NOT c.bull) AS bearish,
+       ln((1.0 + count(*) FILTER (c.bull)) / (1.0 + count(*) FILTER (NOT c.bull))) AS sentiment, any_value(b.return_7d) AS return_7d
+FROM bells b LEFT JOIN ({_CALLS_SQL}) c ON c.symbol = b.symbol AND c.at >= b.earlier AND c.at < b.bell
+WHERE b.earlier IS NOT NULL GROUP BY b.symbol, b.day"""
+
+
+def proven_authors_sql(outcomes: int = signals.PROVEN_OUTCOMES) -> str:
+    """SQL for the index of authors with more than ``outcomes`` known outcomes, most of them right."""
+    return f"""
+WITH calls AS MATERIALIZED (SELECT * FROM ({_CALLS_SQL}) WHERE user_id IS NOT NULL),
+results AS (
+  SELECT c.user_id, r.known_on, c.bull = (r.y7 > 0) AS correct
+  FROM calls c JOIN ({_DATED_RETURNS_SQL}) r ON r.symbol = c.symbol AND r.day = c.day
+  WHERE r.y7 <> 0 AND NOT isnan(r.y7)),
+proven AS (
+  SELECT d.user_id, d.day FROM (SELECT DISTINCT user_id, day FROM calls) d
+  JOIN results r ON r.user_id = d.user_id AND r.known_on < d.day
+  GROUP BY d.user_id, d.day HAVING count(*) > {outcomes} AND 2 * count_if(correct) > count(*))
+SELECT symbol, day, count_if(bull) AS bullish, count_if(NOT bull) AS bearish,
+       ln((1.0 + count_if(bull)) / (1.0 + count_if(NOT bull))) AS sentiment
+FROM calls JOIN proven USING (user_id, day) GROUP BY symbol, day"""
+
+
+PROVEN_AUTHORS_SQL = proven_authors_sql()
