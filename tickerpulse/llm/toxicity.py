@@ -133,8 +133,8 @@ def train(labelled: DataFrame, per_label: int = TRAINING_TEXTS, texts: DataFrame
     """Fit a model on ``labelled`` (``doc_id``, ``text``, ``toxic``).
 
     Spark counts the features of all texts; the driver receives at most one row
-    a slot.  Of a bounded sample it then gets the features that tell the labels
-    apart, for the regression; ``texts`` is a table to read the sample from, if
+    a slot.  One task then gets the features that tell the labels apart of a
+    bounded sample, for the regression, and returns the model; ``texts`` is a table to read the sample from, if
     ``labelled`` is costly to compute again.  Rows with another label than 0 or 1 are left
     out.  Without texts of both labels there is nothing to learn, and every text
     gets the share of toxic ones (0 without any texts).
@@ -145,18 +145,25 @@ def train(labelled: DataFrame, per_label: int = TRAINING_TEXTS, texts: DataFrame
     if not (bad[-1] and good[-1]):
         return ToxicityModel(np.zeros(1 << SLOTS_LOG2, np.float32), 30.0 if bad[-1] else -30.0)
     ratio = log_count_ratios(bad[:-1], good[:-1], bad[-1], good[-1])
-    shared = labelled.sparkSession.sparkContext.broadcast(ratio != 0)
+    shared = labelled.sparkSession.sparkContext.broadcast(ratio)
 
     def telling_features(batches):
         for rows, data, offsets in text_blocks(batches):
-            found = [f[shared.value[f]].astype(np.int32).tobytes() for f in text_features(data, offsets)]
+            found = [f[shared.value[f] != 0].astype(np.int32).tobytes() for f in text_features(data, offsets)]
             yield pa.RecordBatch.from_arrays([rows.column("toxic").cast(pa.int32()), pa.array(found, pa.binary())],
                                              ["toxic", "slots"])
 
     ids = labelled_sample(labelled.select("doc_id", "toxic"), per_label)
     telling = ((labelled if texts is None else texts).select("doc_id", "text").join(F.broadcast(ids), "doc_id")
-               .mapInArrow(telling_features, "toxic int, slots binary").toArrow())
-    return fit([np.frombuffer(s.as_buffer(), np.int32) for s in telling["slots"]], telling["toxic"].to_numpy(), ratio)
+               .mapInArrow(telling_features, "toxic int, slots binary"))
+
+    def learn(batches):
+        sample = pa.Table.from_batches(batches)
+        model = fit([np.frombuffer(s.as_buffer(), np.int32) for s in sample["slots"]], sample["toxic"].to_numpy(), shared.value)
+        yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()]), pa.array([model.bias])], ["weights", "bias"])
+
+    learned = telling.repartition(1).mapInArrow(learn, "weights binary, bias double").first()
+    return ToxicityModel(np.frombuffer(learned.weights, np.float32), learned.bias)
 
 
 def add_scores(documents: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
