@@ -137,20 +137,42 @@ def joining_links(nodes: np.ndarray, components: np.ndarray, sets: list[np.ndarr
     """Links between similar sets that together join all components which any link joins.
 
     Every pair of different components has a member outside the largest one, so
-    only these are compared with all others.
+    only these are compared with others.  Similar sets share one of their rarest
+    shingles (the first quarter of a set, at 75 %), so sets that have only common
+    text in common never meet.
     """
     sizes = np.array([len(s) for s in sets])
     starts = np.cumsum(sizes) - sizes
     shingles = np.unique(np.concatenate(sets), return_inverse=True)[1]
     labels = np.unique(components, return_inverse=True)[1]
-    inside = np.zeros(shingles.max() + 1, np.int32)
+
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    rarest_first = np.lexsort((shingles, np.bincount(shingles)[shingles], owner))
+    few = sizes + percent * sizes // -100 + 1
+    telling = rarest_first[np.arange(len(shingles)) - starts[owner] < few[owner]]
+    ends = np.cumsum(few)
+    holders = owner[telling][np.argsort(shingles[telling], kind="stable")]
+    number = np.bincount(shingles[telling], minlength=shingles.max() + 1)
+    places = np.cumsum(number) - number
+
+    inside = np.zeros(len(number), np.int32)
     links = []
     for x in np.flatnonzero(labels != np.bincount(labels).argmax()):
+        rare = shingles[telling[ends[x] - few[x]:ends[x]]]
+        rare = rare[number[rare] > 1]
+        if not len(rare):
+            continue
+        met = np.unique(np.concatenate([holders[places[r]:places[r] + number[r]] for r in rare]))
+        met = met[labels[met] != labels[x]]
+        if not len(met):
+            continue
         own = shingles[starts[x]:starts[x] + sizes[x]]
         inside[own] = 1
-        shared = np.add.reduceat(inside[shingles], starts)
+        before = np.cumsum(sizes[met]) - sizes[met]
+        theirs = shingles[np.arange(sizes[met].sum()) + np.repeat(starts[met] - before, sizes[met])]
+        shared = np.add.reduceat(inside[theirs], before)
         inside[own] = 0
-        similar = np.flatnonzero((labels != labels[x]) & (100 * shared >= percent * (sizes[x] + sizes - shared)))
+        similar = met[100 * shared >= percent * (sizes[x] + sizes[met] - shared)]
         joined, first = np.unique(labels[similar], return_index=True)
         links += [(int(nodes[x]), int(nodes[y])) for y in similar[first]]
         labels[np.isin(labels, joined)] = labels[x]
