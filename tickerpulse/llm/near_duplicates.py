@@ -162,8 +162,10 @@ def joining_links(nodes: np.ndarray, components: np.ndarray, sets: list[np.ndarr
         rare = rare[number[rare] > 1]
         if not len(rare):
             continue
-        met = np.unique(np.concatenate([holders[places[r]:places[r] + number[r]] for r in rare]))
-        met = met[labels[met] != labels[x]]
+        shares = np.zeros(len(sizes), bool)
+        for first, last in zip(places[rare].tolist(), (places[rare] + number[rare]).tolist()):
+            shares[holders[first:last]] = True
+        met = np.flatnonzero(shares & (labels != labels[x]))
         if not len(met):
             continue
         own = shingles[starts[x]:starts[x] + sizes[x]]
