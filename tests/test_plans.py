@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from tickerpulse.plans import activity, gaps, market, pages, sentiment
+from tickerpulse.plans import activity, gaps, market, pages, sentiment, signals
 
 BATCH_JOBS = {
     **{n: getattr(sentiment, n) for n in (
@@ -26,6 +26,7 @@ BATCH_JOBS = {
         "next_day_return", "sentiment_vs_returns", "return_sentiment_correlation",
         "trading_day_sentiment", "prices_in_coverage", "price_sentiment_outer", "series_preview",
         "price_quality", "user_hit_rate", "watchlist_sentiment_panel")},
+    **{n: getattr(signals, n) for n in ("opening_sentiment", "proven_author_sentiment")},
     **{n: getattr(pages, n) for n in (
         "extract_stream_ids", "extract_watchers", "top_watched", "stream_id_check")},
 }
