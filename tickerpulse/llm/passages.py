@@ -6,10 +6,15 @@ anchor: the run of a few units in it with the smallest hash.  Neighbouring
 windows mostly share their anchor, so a text falls into passages of windows
 with one anchor, and equal windows lie in passages with equal anchors.
 
-Only passages whose anchor occurs twice are kept.  An anchor inside a very
-common text can still have any number of different surroundings; its passages
-are cut into shorter ranges of windows, each told apart by what all windows of
-the range have in common, until no key has many different passages.
+Most passages go before any text moves.  First only those stay whose anchor
+occurs twice, which leaves whatever stands around a common phrase.  Then the
+windows of a passage are looked up in short stretches, by a hash of what all
+windows of a stretch share, and only repeated stretches stay.  Passages are so
+cut back to the text that repeats, whatever surrounds it, and copies of it
+become equal.
+
+Should a key still have very many different passages, these are cut into
+shorter ranges of windows with keys of their own until no such key is left.
 """
 
 from __future__ import annotations
@@ -19,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,10 +45,14 @@ PASSAGES = "doc_id long, key long, print long, first long, windows long, back lo
 
 @dataclass(frozen=True)
 class WindowKind:
-    """What counts as a window: ``length`` units, with anchors of ``gram`` units (a power of two)."""
+    """What counts as a window: ``length`` units, with anchors of ``gram`` units (a power of two).
+
+    ``reach`` is the number of neighbouring windows that are looked up together.
+    """
 
     length: int
     gram: int
+    reach: int
     words: bool
 
     @property
@@ -78,12 +88,12 @@ def _content_hash(sums: np.ndarray, factors: np.ndarray, first: np.ndarray, last
     return mix((sums[last] - sums[first]) * factors[first] + (last - first).astype(np.uint64))
 
 
-def find_passages(kind: WindowKind, hashes: np.ndarray, offsets: np.ndarray):
-    """Rows, first windows, numbers of windows, anchors and keys of all passages."""
+def anchored_windows(kind: WindowKind, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start of every window, the place of its anchor, and the hashes of all runs that can be anchors."""
     grams = kind.length - kind.gram + 1
     none = np.empty(0, np.int64)
     if len(hashes) < kind.length:
-        return none, none, none, none, none.astype(np.uint64)
+        return none, none, none.astype(np.uint64)
     keys = _run_hashes(hashes, kind.gram)
     low = (np.uint64(1) << PLACE_BITS) - np.uint64(1)
     least = (keys & ~low) | np.arange(len(keys), dtype=np.uint64) & low
@@ -98,16 +108,48 @@ def find_passages(kind: WindowKind, hashes: np.ndarray, offsets: np.ndarray):
     np.add.at(marks, offsets[:-1], 1)
     np.add.at(marks, ends, -1)
     starts = np.flatnonzero(np.cumsum(marks[:len(least)]) > 0)
-    if not len(starts):
-        return none, none, none, none, none.astype(np.uint64)
-    anchors = (least[starts] & low).astype(np.int64)
-    new = np.flatnonzero(np.append(True, (np.diff(anchors) != 0) | (np.diff(starts) != 1)))
-    first, anchor = starts[new], anchors[new]
-    return (np.searchsorted(offsets, first, "right") - 1, first, np.diff(np.append(new, len(starts))), anchor, keys[anchor])
+    return starts, (least[starts] & low).astype(np.int64), keys
+
+
+def _run_starts(starts: np.ndarray, *labels: np.ndarray) -> np.ndarray:
+    """Where runs of neighbouring windows with equal labels begin."""
+    new = np.diff(starts) != 1
+    for label in labels:
+        new |= np.diff(label) != 0
+    return np.flatnonzero(np.append(True, new)) if len(starts) else starts
+
+
+def _stretches(kind: WindowKind, hashes: np.ndarray, starts: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of windows with their anchor in the same stretch of places, and a hash of what all such windows share."""
+    stretch = (anchors - starts) // kind.reach
+    first = _run_starts(starts, anchors, stretch)
+    sums, factors = _prefix_sums(hashes)
+    last_start = anchors[first] - stretch[first] * kind.reach
+    shared = _content_hash(sums, factors, last_start, last_start - kind.reach + 1 + kind.length)
+    return first, shared ^ mix(stretch[first].astype(np.uint64) + _STEP)
 
 
-def repeated_keys(documents: DataFrame, kind: WindowKind) -> np.ndarray:
-    """A bit filter of all keys that occur twice.
+def find_passages(kind: WindowKind, hashes: np.ndarray, offsets: np.ndarray, filters: list[np.ndarray]):
+    """First windows, numbers of windows, anchors and keys of passages that pass the filters of anchors and stretches.
+
+    With the first filter alone, passages are the stretches that the second one is made of.
+    """
+    starts, anchors, grams = anchored_windows(kind, hashes, offsets)
+    first = _run_starts(starts, anchors)
+    keys = grams[anchors[first]]
+    for level, found in enumerate(filters):
+        keep = np.repeat(_passes(found, keys), np.diff(np.append(first, len(starts))))
+        starts, anchors = starts[keep], anchors[keep]
+        if level == 0 and len(starts):
+            first, keys = _stretches(kind, hashes, starts, anchors)
+        else:
+            first = _run_starts(starts, anchors)
+            keys = grams[anchors[first]]
+    return starts[first], np.diff(np.append(first, len(starts))), anchors[first], keys
+
+
+def repeated_keys(documents: DataFrame, kind: WindowKind, filters: list[Broadcast]) -> np.ndarray:
+    """A bit filter of all keys that occur twice among the passages that pass ``filters``.
 
     Its size is fixed.  With more repeated keys than it can tell apart it lets
     single ones pass too, which costs work but changes no result.
@@ -115,7 +157,8 @@ def repeated_keys(documents: DataFrame, kind: WindowKind) -> np.ndarray:
     def emit(batches):
         for _, data, offsets in text_blocks(batches):
             hashes, _, places = kind.units(data, offsets)
-            yield pa.RecordBatch.from_arrays([pa.array(find_passages(kind, hashes, places)[4].view(np.int64))], ["key"])
+            keys = find_passages(kind, hashes, places, [f.value for f in filters])[3]
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], ["key"])
 
     bits = (documents.select("text").mapInArrow(emit, "key long").groupBy("key").count().where("count > 1")
             .select(F.shiftrightunsigned("key", 64 - FILTER_WORDS_LOG2).alias("word"),
@@ -132,7 +175,7 @@ def _passes(found: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def repeated_passages(documents: DataFrame, kind: WindowKind) -> DataFrame:
-    """All passages whose anchors occur twice; see ``PASSAGES`` for the columns.
+    """All passages whose anchors and stretches occur twice; see ``PASSAGES`` for the columns.
 
     ``first`` is the passage's first unit in its text, ``windows`` the number of
     windows that start there and after, ``back`` the anchor's place behind
@@ -140,18 +183,18 @@ def repeated_passages(documents: DataFrame, kind: WindowKind) -> DataFrame:
     """
     spark = documents.sparkSession
     documents = documents.where("doc_id is not null")
-    shared = spark.sparkContext.broadcast(repeated_keys(documents, kind))
+    filters: list[Broadcast] = []
+    for _ in range(2):
+        filters.append(spark.sparkContext.broadcast(repeated_keys(documents, kind, filters[:])))
 
     def emit(batches):
         for batch, data, offsets in text_blocks(batches):
             hashes, stored, places = kind.units(data, offsets)
-            rows, first, windows, anchor, keys = find_passages(kind, hashes, places)
-            keep = _passes(shared.value, keys)
-            if not keep.any():
-                continue
-            rows, first, windows, anchor, keys = (x[keep] for x in (rows, first, windows, anchor, keys))
-            yield _passages(batch.column("doc_id").to_numpy(zero_copy_only=False)[rows], keys, hashes, stored, first,
-                            windows, anchor - first, places[rows], kind)
+            first, windows, anchor, keys = find_passages(kind, hashes, places, [f.value for f in filters])
+            if len(first):
+                rows = np.searchsorted(places, first, "right") - 1
+                yield _passages(batch.column("doc_id").to_numpy(zero_copy_only=False)[rows], keys, hashes, stored, first,
+                                windows, anchor - first, places[rows], kind)
 
     path = work_dir(spark, "passages")
     documents.select("doc_id", "text").mapInArrow(emit, PASSAGES).write.parquet(path)
