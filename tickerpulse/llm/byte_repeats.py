@@ -109,7 +109,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     and ``kept`` (the remaining bytes).  A null text counts as empty.  Rows with a
     null ``doc_id`` are searched like all others and keep their null.
     """
-    kind = WindowKind(length, gram=64, reach=4, words=False)
+    kind = WindowKind(length, gram=64, words=False)
     judge = lambda contents, times, doc_ids, keys: repeated_passage_windows(contents, times, keys, length)
     # Rows without an id go by their text: equal texts lose the same bytes.
     documents = documents.select("doc_id", "text", F.coalesce(

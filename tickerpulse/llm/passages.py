@@ -6,15 +6,11 @@ anchor: the run of a few units in it with the smallest hash.  Neighbouring
 windows mostly share their anchor, so a text falls into passages of windows
 with one anchor, and equal windows lie in passages with equal anchors.
 
-Most passages go before any text moves.  First only those stay whose anchor
-occurs twice, which leaves whatever stands around a common phrase.  Then the
-windows of a passage are looked up in short stretches, by a hash of what all
-windows of a stretch share, and only repeated stretches stay.  Passages are so
-cut back to the text that repeats, whatever surrounds it, and copies of it
-become equal.
-
-Should a key still have very many different passages, these are cut into
-shorter ranges of windows with keys of their own until no such key is left.
+Only passages whose anchor occurs twice are kept, and copies of a passage count
+as one with a number of occurrences before any are compared.  An anchor inside
+a very common text can still have any number of different surroundings; such
+passages are cut into shorter ranges of windows, each told apart by what all
+windows of the range have in common, and the pieces are judged in the same way.
 """
 
 from __future__ import annotations
@@ -24,8 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.llm.texts import find_words, hash_words, mix, powers, text_blocks
@@ -36,23 +31,19 @@ FILTER_WORDS_LOG2 = 21  # 16 MB, sent to all tasks
 MOST_DIFFERENT = 1000
 BLOCK_BYTES = 1 << 18  # passages judged together; more if one key has more
 CUT = 2
-SENT_KEYS = 1 << 20  # lists of up to this many keys (8 MB) go to all tasks
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_STEP), -1, 1 << 64))
 
 PASSAGES = "doc_id long, key long, print long, first long, windows long, back long, content binary"
+RANGES = "array<struct<start:long,end:long>>"
 
 
 @dataclass(frozen=True)
 class WindowKind:
-    """What counts as a window: ``length`` units, with anchors of ``gram`` units (a power of two).
-
-    ``reach`` is the number of neighbouring windows that are looked up together.
-    """
+    """What counts as a window: ``length`` units, with anchors of ``gram`` units (a power of two)."""
 
     length: int
     gram: int
-    reach: int
     words: bool
 
     @property
@@ -88,12 +79,12 @@ def _content_hash(sums: np.ndarray, factors: np.ndarray, first: np.ndarray, last
     return mix((sums[last] - sums[first]) * factors[first] + (last - first).astype(np.uint64))
 
 
-def anchored_windows(kind: WindowKind, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The start of every window, the place of its anchor, and the hashes of all runs that can be anchors."""
+def find_passages(kind: WindowKind, hashes: np.ndarray, offsets: np.ndarray):
+    """Rows, first windows, numbers of windows, anchors and keys of all passages."""
     grams = kind.length - kind.gram + 1
     none = np.empty(0, np.int64)
     if len(hashes) < kind.length:
-        return none, none, none.astype(np.uint64)
+        return none, none, none, none, none.astype(np.uint64)
     keys = _run_hashes(hashes, kind.gram)
     low = (np.uint64(1) << PLACE_BITS) - np.uint64(1)
     least = (keys & ~low) | np.arange(len(keys), dtype=np.uint64) & low
@@ -108,48 +99,16 @@ def anchored_windows(kind: WindowKind, hashes: np.ndarray, offsets: np.ndarray)
     np.add.at(marks, offsets[:-1], 1)
     np.add.at(marks, ends, -1)
     starts = np.flatnonzero(np.cumsum(marks[:len(least)]) > 0)
-    return starts, (least[starts] & low).astype(np.int64), keys
-
-
-def _run_starts(starts: np.ndarray, *labels: np.ndarray) -> np.ndarray:
-    """Where runs of neighbouring windows with equal labels begin."""
-    new = np.diff(starts) != 1
-    for label in labels:
-        new |= np.diff(label) != 0
-    return np.flatnonzero(np.append(True, new)) if len(starts) else starts
-
+    if not len(starts):
+        return none, none, none, none, none.astype(np.uint64)
+    anchors = (least[starts] & low).astype(np.int64)
+    new = np.flatnonzero(np.append(True, (np.diff(anchors) != 0) | (np.diff(starts) != 1)))
+    first, anchor = starts[new], anchors[new]
+    return (np.searchsorted(offsets, first, "right") - 1, first, np.diff(np.append(new, len(starts))), anchor, keys[anchor])
 
-def _stretches(kind: WindowKind, hashes: np.ndarray, starts: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Runs of windows with their anchor in the same stretch of places, and a hash of what all such windows share."""
-    stretch = (anchors - starts) // kind.reach
-    first = _run_starts(starts, anchors, stretch)
-    sums, factors = _prefix_sums(hashes)
-    last_start = anchors[first] - stretch[first] * kind.reach
-    shared = _content_hash(sums, factors, last_start, last_start - kind.reach + 1 + kind.length)
-    return first, shared ^ mix(stretch[first].astype(np.uint64) + _STEP)
-
-
-def find_passages(kind: WindowKind, hashes: np.ndarray, offsets: np.ndarray, filters: list[np.ndarray]):
-    """First windows, numbers of windows, anchors and keys of passages that pass the filters of anchors and stretches.
 
-    With the first filter alone, passages are the stretches that the second one is made of.
-    """
-    starts, anchors, grams = anchored_windows(kind, hashes, offsets)
-    first = _run_starts(starts, anchors)
-    keys = grams[anchors[first]]
-    for level, found in enumerate(filters):
-        keep = np.repeat(_passes(found, keys), np.diff(np.append(first, len(starts))))
-        starts, anchors = starts[keep], anchors[keep]
-        if level == 0 and len(starts):
-            first, keys = _stretches(kind, hashes, starts, anchors)
-        else:
-            first = _run_starts(starts, anchors)
-            keys = grams[anchors[first]]
-    return starts[first], np.diff(np.append(first, len(starts))), anchors[first], keys
-
-
-def repeated_keys(documents: DataFrame, kind: WindowKind, filters: list[Broadcast]) -> np.ndarray:
-    """A bit filter of all keys that occur twice among the passages that pass ``filters``.
+def repeated_keys(documents: DataFrame, kind: WindowKind) -> np.ndarray:
+    """A bit filter of all keys that occur twice.
 
     Its size is fixed.  With more repeated keys than it can tell apart it lets
     single ones pass too, which costs work but changes no result.
@@ -157,8 +116,7 @@ def repeated_keys(documents: DataFrame, kind: WindowKind, filters: list[Broadcas
     def emit(batches):
         for _, data, offsets in text_blocks(batches):
             hashes, _, places = kind.units(data, offsets)
-            keys = find_passages(kind, hashes, places, [f.value for f in filters])[3]
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], ["key"])
+            yield pa.RecordBatch.from_arrays([pa.array(find_passages(kind, hashes, places)[4].view(np.int64))], ["key"])
 
     bits = (documents.select("text").mapInArrow(emit, "key long").groupBy("key").count().where("count > 1")
             .select(F.shiftrightunsigned("key", 64 - FILTER_WORDS_LOG2).alias("word"),
@@ -175,7 +133,7 @@ def _passes(found: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def repeated_passages(documents: DataFrame, kind: WindowKind) -> DataFrame:
-    """All passages whose anchors and stretches occur twice; see ``PASSAGES`` for the columns.
+    """All passages whose anchors occur twice; see ``PASSAGES`` for the columns.
 
     ``first`` is the passage's first unit in its text, ``windows`` the number of
     windows that start there and after, ``back`` the anchor's place behind
@@ -183,22 +141,22 @@ def repeated_passages(documents: DataFrame, kind: WindowKind) -> DataFrame:
     """
     spark = documents.sparkSession
     documents = documents.where("doc_id is not null")
-    filters: list[Broadcast] = []
-    for _ in range(2):
-        filters.append(spark.sparkContext.broadcast(repeated_keys(documents, kind, filters[:])))
+    shared = spark.sparkContext.broadcast(repeated_keys(documents, kind))
 
     def emit(batches):
         for batch, data, offsets in text_blocks(batches):
             hashes, stored, places = kind.units(data, offsets)
-            first, windows, anchor, keys = find_passages(kind, hashes, places, [f.value for f in filters])
-            if len(first):
-                rows = np.searchsorted(places, first, "right") - 1
-                yield _passages(batch.column("doc_id").to_numpy(zero_copy_only=False)[rows], keys, hashes, stored, first,
-                                windows, anchor - first, places[rows], kind)
+            rows, first, windows, anchor, keys = find_passages(kind, hashes, places)
+            keep = _passes(shared.value, keys)
+            if not keep.any():
+                continue
+            rows, first, windows, anchor, keys = (x[keep] for x in (rows, first, windows, anchor, keys))
+            yield _passages(batch.column("doc_id").to_numpy(zero_copy_only=False)[rows], keys, hashes, stored, first,
+                            windows, anchor - first, places[rows], kind)
 
     path = work_dir(spark, "passages")
     documents.select("doc_id", "text").mapInArrow(emit, PASSAGES).write.parquet(path)
-    return _without_common_keys(spark.read.parquet(path), kind)
+    return spark.read.parquet(path)
 
 
 def _passages(doc_ids, keys, hashes, stored, first, windows, back, base, kind) -> pa.RecordBatch:
@@ -213,41 +171,12 @@ def _passages(doc_ids, keys, hashes, stored, first, windows, back, base, kind) -
          pa.array(content, pa.binary())], [c.split()[0] for c in PASSAGES.split(", ")])
 
 
-def _list_keys(keys: DataFrame) -> tuple[DataFrame, int]:
-    """A checkpoint of ``keys`` to join passages with, and their number.
-
-    A short list is sent to all tasks, so that the copies of a very common
-    passage aren't gathered by key before they are added up.
-    """
-    keys = reliable_checkpoint(keys)
-    number = keys.count()
-    return (F.broadcast(keys) if number <= SENT_KEYS else keys), number
-
-
-def _without_common_keys(passages: DataFrame, kind: WindowKind) -> DataFrame:
-    """Cut passages of keys with many different ones until there are no such keys."""
-    done, reach = [], kind.length - kind.gram + 1
-    while reach > 1:
-        common, number = _list_keys(
-            passages.select("key", "print").distinct().groupBy("key").count()
-            .where(F.col("count") > MOST_DIFFERENT).select("key"))
-        if not number:
-            break
-        done.append(passages.join(common, "key", "left_anti"))
-        reach = -(-reach // CUT)
-        cut = reliable_checkpoint(_cut_passages(passages.join(common, "key", "left_semi"), kind, reach))
-        again, _ = _list_keys(cut.groupBy("key").count().where("count > 1").select("key"))
-        passages = cut.join(again, "key", "left_semi")
-    for rows in done:
-        passages = passages.unionByName(rows)
-    return passages
-
-
 def _cut_passages(passages: DataFrame, kind: WindowKind, reach: int) -> DataFrame:
-    """Passages of windows whose anchors lie in the same stretch of ``reach`` places of the window.
+    """Pieces of passages: windows whose anchors lie in the same stretch of ``reach`` places of the window.
 
-    All windows of such a range share the text from the last one's start to the
-    first one's end, whatever part of the range a text has; its hash is the new key.
+    All windows of a piece share the text from the last one's start to the first
+    one's end, whatever part of the stretch a text has; its hash is the new key.
+    ``whole_key`` and ``whole_print`` name the passage, ``first`` is the piece's place in it.
     """
     def emit(batches):
         for batch in batches:
@@ -256,7 +185,7 @@ def _cut_passages(passages: DataFrame, kind: WindowKind, reach: int) -> DataFram
             contents = batch.column("content").to_pylist()
             stored = np.frombuffer(b"".join(contents), kind.dtype)
             base = np.cumsum([0, *(len(c) // stored.itemsize for c in contents[:-1])])
-            first, windows, back = (batch.column(c).to_numpy() for c in ("first", "windows", "back"))
+            windows, back = (batch.column(c).to_numpy() for c in ("windows", "back"))
             low = (back - windows + 1) // reach  # stretches of anchor places from the last window's to the first's
             count = back // reach - low + 1
             row = np.repeat(np.arange(len(back)), count)
@@ -268,25 +197,37 @@ def _cut_passages(passages: DataFrame, kind: WindowKind, reach: int) -> DataFram
             sums, factors = _prefix_sums(hashes)
             keys = _content_hash(sums, factors, anchor - stretch * reach,
                                  anchor - (stretch + 1) * reach + 1 + kind.length) ^ mix(stretch.astype(np.uint64) + _STEP)
-            yield _passages(batch.column("doc_id").to_numpy()[row], keys, hashes, stored, start, end - start + 1,
-                            anchor - start, base[row] - first[row], kind)
+            pieces = _passages(batch.column("doc_id").to_numpy()[row], keys, hashes, stored, start, end - start + 1,
+                               anchor - start, base[row], kind)
+            for name, column in (("n", "n"), ("whole_key", "key"), ("whole_print", "print")):
+                pieces = pieces.append_column(name, batch.column(column).take(pa.array(row)))
+            yield pieces
 
-    return passages.mapInArrow(emit, PASSAGES)
+    return passages.mapInArrow(emit, f"{PASSAGES}, n long, whole_key long, whole_print long")
 
 
-def repeated_ranges(passages: DataFrame, kind: WindowKind, judge: Callable) -> DataFrame:
-    """Ranges of units that repeated windows cover, as an array for each document.
+def _different(passages: DataFrame, times: Column) -> DataFrame:
+    """One row for each different passage, with its number of occurrences and smallest ``doc_id``."""
+    return passages.groupBy("key", "print").agg(
+        F.first("content").alias("content"), F.sum(times).alias("n"), F.min("doc_id").alias("doc_id"),
+        F.first("windows").alias("windows"), F.first("back").alias("back"))
 
-    Passages with equal contents are judged once.  ``judge`` gets lists of
-    contents, numbers of occurrences, smallest ``doc_id`` and keys of different
-    passages, with all those of a key together, and returns one boolean array of
-    windows for each: whether its first occurrence repeats.  The flag it
-    returns beside them tells whether all later occurrences repeat as a whole.
-    """
-    different = (passages.groupBy("key", "print")
-                 .agg(F.first("content").alias("content"), F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id"),
-                      F.min("windows").alias("windows")))
 
+def _repeats(passages: DataFrame, verdicts: DataFrame, kind: WindowKind) -> DataFrame:
+    """``passages`` with the repeated ``ranges`` of each, counted from where its ``first`` counts."""
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), (F.col("windows") + kind.length - 1).alias("end")))
+    found = F.when(F.col("doc_id") > F.col("earliest"), whole).otherwise(F.col("ranges"))
+    return passages.join(verdicts, ["key", "print"]).withColumn("ranges", F.transform(found, lambda r: F.struct(
+        (F.col("first") + r["start"]).alias("start"), (F.col("first") + r["end"]).alias("end"))))
+
+
+def _judge_all(different: DataFrame, kind: WindowKind, judge: Callable, reach: int) -> DataFrame:
+    """Verdicts on different passages: ``key``, ``print``, ``earliest`` document, and ``ranges`` that repeat in it.
+
+    Those of a key meet in one task, unless it has too many; these are cut, and
+    the verdicts on their pieces are put together.  A piece of one window has no
+    different others, so this ends.
+    """
     def decide(batches):
         held: list[dict] = []
         size = 0
@@ -300,14 +241,35 @@ def repeated_ranges(passages: DataFrame, kind: WindowKind, judge: Callable) -> D
         if held:
             yield _judged(held, judge, kind)
 
-    judged = (different.repartition("key").sortWithinPartitions("key", "doc_id")
-              .mapInArrow(decide, "key long, print long, earliest long, ranges array<struct<start:long,end:long>>"))
-    rows = passages.select("key", "print", "doc_id", "first", "windows").join(judged, ["key", "print"])
-    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), (F.col("windows") + kind.length - 1).alias("end")))
-    covered = F.when(F.col("doc_id") > F.col("earliest"), whole).otherwise(F.col("ranges"))
-    return (rows.select("doc_id", "first", F.explode(covered).alias("r"))
-            .groupBy("doc_id").agg(F.collect_list(F.struct(
-                (F.col("first") + F.col("r.start")).alias("start"), (F.col("first") + F.col("r.end")).alias("end"))).alias("ranges")))
+    different = reliable_checkpoint(different)
+    common = reliable_checkpoint(different.groupBy("key").count().where(F.col("count") > MOST_DIFFERENT).select("key"))
+    cut = reach > 1 and not common.isEmpty()
+    verdicts = ((different.join(common, "key", "left_anti") if cut else different)
+                .select("key", "print", "content", "n", "doc_id")
+                .repartition("key").sortWithinPartitions("key", "doc_id")
+                .mapInArrow(decide, f"key long, print long, earliest long, ranges {RANGES}"))
+    if not cut:
+        return verdicts
+    reach = -(-reach // CUT)
+    pieces = reliable_checkpoint(_cut_passages(different.join(common, "key", "left_semi"), kind, reach))
+    of_pieces = _judge_all(_different(pieces, F.col("n")), kind, judge, reach)
+    wholes = (_repeats(pieces, of_pieces, kind).groupBy("whole_key", "whole_print")
+              .agg(F.min("doc_id").alias("earliest"), F.flatten(F.collect_list("ranges")).alias("ranges")))
+    return verdicts.union(wholes)
+
+
+def repeated_ranges(passages: DataFrame, kind: WindowKind, judge: Callable) -> DataFrame:
+    """Ranges of units that repeated windows cover, as an array for each document.
+
+    Passages with equal contents are judged once.  ``judge`` gets lists of
+    contents, numbers of occurrences, smallest ``doc_id`` and keys of different
+    passages, with all those of a key together, and returns one boolean array of
+    windows for each: whether its first occurrence repeats.  All later
+    occurrences repeat as a whole.
+    """
+    verdicts = _judge_all(_different(passages, F.lit(1)), kind, judge, kind.length - kind.gram + 1)
+    return (_repeats(passages.drop("content"), verdicts, kind).where(F.size("ranges") > 0)
+            .groupBy("doc_id").agg(F.flatten(F.collect_list("ranges")).alias("ranges")))
 
 
 def _judged(rows: list[dict], judge: Callable, kind: WindowKind) -> pa.RecordBatch:

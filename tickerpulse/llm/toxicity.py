@@ -16,14 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpulse.llm.passages import _list_keys
 from tickerpulse.llm.texts import LOWER, text_blocks
+from tickerpulse.session import reliable_checkpoint
 
 SLOTS_LOG2 = 20
 ORDERS = (4, 5, 7, 9)
 TRAINING_TEXTS = 3000  # of each label, for the regression
 FIT_TEXTS = 500  # texts whose features are added up at once
 THRESHOLD = 0.7
+SENT_LABELS = 1 << 20  # up to this many labels (16 MB) go to all tasks
 
 
 def text_features(data: np.ndarray, offsets: np.ndarray):
@@ -196,7 +197,9 @@ def train_on_labels(spark: SparkSession, root: str) -> ToxicityModel:
     labels = (spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
               .where(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1)).dropDuplicates(["doc_id"]))
     texts = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    return train(texts.join(_list_keys(labels)[0], "doc_id"), texts=texts)
+    labels = reliable_checkpoint(labels)
+    few = labels.count() <= SENT_LABELS
+    return train(texts.join(F.broadcast(labels) if few else labels, "doc_id"), texts=texts)
 
 
 def document_toxicity(spark: SparkSession, root: str, threshold: float = THRESHOLD) -> DataFrame:

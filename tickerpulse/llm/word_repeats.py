@@ -100,7 +100,7 @@ def remove_earlier_text(documents: DataFrame, length: int = LENGTH) -> DataFrame
     window that repeats within one document only stays.  A null text has no words.  A row with a null ``doc_id`` has no
     place in the order: it keeps all its words and removes none from others.
     """
-    kind = WindowKind(length, gram=8, reach=1, words=True)
+    kind = WindowKind(length, gram=16, words=True)
     judge = lambda contents, times, doc_ids, keys: earlier_windows(contents, doc_ids, keys, length)
     ranges = repeated_ranges(repeated_passages(documents, kind), kind, judge)
 
