@@ -15,8 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpulse.llm.passages import (WindowKind, _content_hash, _prefix_sums, merge_ranges, repeated_passages,
-                                      repeated_ranges)
+from tickerpulse.llm.passages import WindowKind, _content_hash, _prefix_sums, merge_ranges, repeated_ranges
 from tickerpulse.llm.texts import mix
 
 LENGTH = 200
@@ -66,17 +65,22 @@ def suffix_ranks(strings: list[np.ndarray]) -> list[np.ndarray]:
     return [ranks[len(s):0:-1, i] for i, s in enumerate(strings)]
 
 
+def _window_hashes(strings: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all windows of the strings, one string after another, and each string's number of windows."""
+    windows = np.array([max(len(s) - length + 1, 0) for s in strings])
+    base = np.repeat(np.cumsum([0, *map(len, strings[:-1])]), windows)
+    start = np.arange(len(base)) - np.repeat(np.cumsum(windows) - windows, windows) + base
+    sums, factors = _prefix_sums(mix(np.arange(1, 257, dtype=np.uint64))[np.concatenate(strings)])
+    return _content_hash(sums, factors, start, start + length), windows
+
+
 def repeated_windows(strings: list[np.ndarray], times: list[int], length: int) -> list[np.ndarray]:
     """For each string, the starts of ``length`` bytes that occur at least twice in all strings.
 
     ``times`` says how often each string itself occurs.
     """
-    windows = [max(len(s) - length + 1, 0) for s in strings]
+    prefix, windows = _window_hashes(strings, length)
     ranks = np.concatenate([r[:n] for r, n in zip(suffix_ranks(strings), windows)])
-    base = np.repeat(np.cumsum([0, *map(len, strings[:-1])]), windows)
-    start = np.arange(len(ranks)) - np.repeat(np.cumsum([0, *windows[:-1]]), windows) + base
-    sums, factors = _prefix_sums(mix(np.concatenate(strings).astype(np.uint64) + np.uint64(1)))
-    prefix = _content_hash(sums, factors, start, start + length)
     order = np.argsort(ranks)
     group = np.append(0, np.cumsum(np.diff(prefix[order].view(np.int64)) != 0)) if len(order) else order
     total = np.bincount(group, weights=np.repeat(np.array(times, float), windows)[order])
@@ -85,19 +89,26 @@ def repeated_windows(strings: list[np.ndarray], times: list[int], length: int) -
     return np.split(repeated, np.cumsum(windows)[:-1])
 
 
-def repeated_passage_windows(contents: list[np.ndarray], times: list[int], keys: list[int], length: int) -> list[np.ndarray]:
-    """``repeated_windows`` of passages that come by key.
+def repeated_passage_windows(contents: list[np.ndarray], times: list[int], length: int) -> list[np.ndarray]:
+    """``repeated_windows`` of passages, of which only the parts that may be in another are sorted.
 
-    A passage alone under its key has no other to be sorted with: its windows
-    repeat if the passage itself does.
+    A part reaches from the first to the last window whose hash comes again; the
+    windows outside it repeat if the passage itself does.  Equal parts are sorted once.
     """
     flags = [np.full(max(len(c) - length + 1, 0), n > 1) for c, n in zip(contents, times)]
-    several = [i for i, key in enumerate(keys)
-               if (i and keys[i - 1] == key) or (i + 1 < len(keys) and keys[i + 1] == key)]
-    if several:
-        found = repeated_windows([contents[i] for i in several], [times[i] for i in several], length)
-        for i, flag in zip(several, found):
-            flags[i] = flag
+    hashes, windows = _window_hashes(contents, length)
+    _, number, count = np.unique(hashes, return_inverse=True, return_counts=True)
+    parts: dict[bytes, list[tuple[int, int]]] = {}
+    for i, shared in enumerate(np.split(count[number] > 1, np.cumsum(windows)[:-1])):
+        places = np.flatnonzero(shared)
+        if len(places):
+            parts.setdefault(contents[i][places[0]:places[-1] + length].tobytes(), []).append((i, int(places[0])))
+    if parts:
+        found = repeated_windows([np.frombuffer(p, np.uint8) for p in parts],
+                                 [sum(times[i] for i, _ in where) for where in parts.values()], length)
+        for flag, where in zip(found, parts.values()):
+            for i, first in where:
+                flags[i][first:first + len(flag)] = flag
     return flags
 
 
@@ -110,12 +121,12 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     null ``doc_id`` are searched like all others and keep their null.
     """
     kind = WindowKind(length, gram=64, words=False)
-    judge = lambda contents, times, doc_ids, keys: repeated_passage_windows(contents, times, keys, length)
+    judge = lambda contents, times, doc_ids, keys: repeated_passage_windows(contents, times, length)
     # Rows without an id go by their text: equal texts lose the same bytes.
     documents = documents.select("doc_id", "text", F.coalesce(
         "doc_id", F.when(F.col("text").isNotNull(), F.xxhash64("text"))).alias("place"))
     searched = documents.select(F.col("place").alias("doc_id"), "text")
-    ranges = repeated_ranges(repeated_passages(searched, kind), kind, judge).withColumnRenamed("doc_id", "place")
+    ranges = repeated_ranges(searched, kind, judge, within=True).withColumnRenamed("doc_id", "place")
 
     def remove(batches):
         for batch in batches:

@@ -6,8 +6,9 @@ anchor: the run of a few units in it with the smallest hash.  Neighbouring
 windows mostly share their anchor, so a text falls into passages of windows
 with one anchor, and equal windows lie in passages with equal anchors.
 
-Only passages whose anchor occurs twice are kept, and copies of a passage count
-as one with a number of occurrences before any are compared.  An anchor inside
+Only passages whose anchor occurs twice are kept, as places and hashes.  A
+passage that is the only different one with its anchor is decided by its number
+of occurrences; text is read only for the others, once for each different one.  An anchor inside
 a very common text can still have any number of different surroundings; such
 passages are cut into shorter ranges of windows, each told apart by what all
 windows of the range have in common, and the pieces are judged in the same way.
@@ -34,7 +35,7 @@ CUT = 2
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_STEP), -1, 1 << 64))
 
-PASSAGES = "doc_id long, key long, print long, first long, windows long, back long, content binary"
+PLACES = "doc_id long, key long, print long, first long, windows long, back long"
 RANGES = "array<struct<start:long,end:long>>"
 
 
@@ -107,24 +108,31 @@ def find_passages(kind: WindowKind, hashes: np.ndarray, offsets: np.ndarray):
     return (np.searchsorted(offsets, first, "right") - 1, first, np.diff(np.append(new, len(starts))), anchor, keys[anchor])
 
 
-def repeated_keys(documents: DataFrame, kind: WindowKind) -> np.ndarray:
-    """A bit filter of all keys that occur twice.
+def _key_filter(keys: DataFrame) -> np.ndarray:
+    """A bit filter of distinct keys.
 
-    Its size is fixed.  With more repeated keys than it can tell apart it lets
-    single ones pass too, which costs work but changes no result.
+    Its size is fixed.  With more keys than it can tell apart it lets others
+    pass too, which costs work but changes no result.
     """
+    bits = (keys.select(F.shiftrightunsigned("key", 64 - FILTER_WORDS_LOG2).alias("word"),
+                        F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {58 - FILTER_WORDS_LOG2}) & 63 as int))").alias("bit"))
+            .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
+    out = np.zeros(1 << FILTER_WORDS_LOG2, np.uint64)
+    out[bits["word"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
+    return out
+
+
+def _repeated(keys: DataFrame) -> DataFrame:
+    return keys.groupBy("key").count().where("count > 1").select("key")
+
+
+def _all_keys(documents: DataFrame, kind: WindowKind) -> DataFrame:
     def emit(batches):
         for _, data, offsets in text_blocks(batches):
             hashes, _, places = kind.units(data, offsets)
             yield pa.RecordBatch.from_arrays([pa.array(find_passages(kind, hashes, places)[4].view(np.int64))], ["key"])
 
-    bits = (documents.select("text").mapInArrow(emit, "key long").groupBy("key").count().where("count > 1")
-            .select(F.shiftrightunsigned("key", 64 - FILTER_WORDS_LOG2).alias("word"),
-                    F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {58 - FILTER_WORDS_LOG2}) & 63 as int))").alias("bit"))
-            .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
-    out = np.zeros(1 << FILTER_WORDS_LOG2, np.uint64)
-    out[bits["word"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
-    return out
+    return documents.select("text").mapInArrow(emit, "key long")
 
 
 def _passes(found: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -132,43 +140,46 @@ def _passes(found: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return words >> (keys >> np.uint64(58 - FILTER_WORDS_LOG2) & np.uint64(63)) & np.uint64(1) != 0
 
 
-def repeated_passages(documents: DataFrame, kind: WindowKind) -> DataFrame:
-    """All passages whose anchors occur twice; see ``PASSAGES`` for the columns.
+def _known_passages(documents: DataFrame, kind: WindowKind, keys: DataFrame, contents: bool) -> DataFrame:
+    """Passages whose anchors are among ``keys``: their ``PLACES``, or the ``content`` of each ``key`` and ``print``.
 
     ``first`` is the passage's first unit in its text, ``windows`` the number of
     windows that start there and after, ``back`` the anchor's place behind
     ``first``, and ``print`` a hash of the whole passage and ``back``.
     """
-    spark = documents.sparkSession
-    documents = documents.where("doc_id is not null")
-    shared = spark.sparkContext.broadcast(repeated_keys(documents, kind))
+    known = documents.sparkSession.sparkContext.broadcast(_key_filter(keys))
 
     def emit(batches):
         for batch, data, offsets in text_blocks(batches):
             hashes, stored, places = kind.units(data, offsets)
-            rows, first, windows, anchor, keys = find_passages(kind, hashes, places)
-            keep = _passes(shared.value, keys)
-            if not keep.any():
-                continue
-            rows, first, windows, anchor, keys = (x[keep] for x in (rows, first, windows, anchor, keys))
-            yield _passages(batch.column("doc_id").to_numpy(zero_copy_only=False)[rows], keys, hashes, stored, first,
-                            windows, anchor - first, places[rows], kind)
+            passages = find_passages(kind, hashes, places)
+            keep = _passes(known.value, passages[4])
+            rows, first, windows, anchor, keys = (x[keep] for x in passages)
+            found = _places(batch.column("doc_id").to_numpy(zero_copy_only=False)[rows], keys, hashes, first, windows,
+                            anchor - first, places[rows], kind)
+            if contents:
+                once = np.unique(found.column("print").to_numpy(), return_index=True)[1]
+                found = _add_content(found.take(pa.array(once)), stored, first[once], kind).select(["key", "print", "content"])
+            yield found
 
-    path = work_dir(spark, "passages")
-    documents.select("doc_id", "text").mapInArrow(emit, PASSAGES).write.parquet(path)
-    return spark.read.parquet(path)
+    return documents.select("doc_id", "text").mapInArrow(
+        emit, "key long, print long, content binary" if contents else PLACES)
 
 
-def _passages(doc_ids, keys, hashes, stored, first, windows, back, base, kind) -> pa.RecordBatch:
+def _places(doc_ids, keys, hashes, first, windows, back, base, kind) -> pa.RecordBatch:
     sums, factors = _prefix_sums(hashes)
-    last = first + windows + kind.length - 1
-    prints = _content_hash(sums, factors, first, last) ^ mix(back.astype(np.uint64) + np.uint64(7))
-    raw, size = stored.tobytes(), stored.itemsize
-    content = [raw[a * size:b * size] for a, b in zip(first.tolist(), last.tolist())]
+    prints = _content_hash(sums, factors, first, first + windows + kind.length - 1) ^ mix(back.astype(np.uint64) + np.uint64(7))
     return pa.RecordBatch.from_arrays(
         [pa.array(doc_ids, pa.int64()), pa.array(keys.view(np.int64)), pa.array(prints.view(np.int64)),
-         pa.array(first - base, pa.int64()), pa.array(windows, pa.int64()), pa.array(back, pa.int64()),
-         pa.array(content, pa.binary())], [c.split()[0] for c in PASSAGES.split(", ")])
+         pa.array(first - base, pa.int64()), pa.array(windows, pa.int64()), pa.array(back, pa.int64())],
+        [c.split()[0] for c in PLACES.split(", ")])
+
+
+def _add_content(places: pa.RecordBatch, stored: np.ndarray, first: np.ndarray, kind: WindowKind) -> pa.RecordBatch:
+    raw, size = stored.tobytes(), stored.itemsize
+    last = first + places.column("windows").to_numpy() + kind.length - 1
+    return places.append_column("content", pa.array(
+        [raw[a * size:b * size] for a, b in zip(first.tolist(), last.tolist())], pa.binary()))
 
 
 def _cut_passages(passages: DataFrame, kind: WindowKind, reach: int) -> DataFrame:
@@ -197,26 +208,29 @@ def _cut_passages(passages: DataFrame, kind: WindowKind, reach: int) -> DataFram
             sums, factors = _prefix_sums(hashes)
             keys = _content_hash(sums, factors, anchor - stretch * reach,
                                  anchor - (stretch + 1) * reach + 1 + kind.length) ^ mix(stretch.astype(np.uint64) + _STEP)
-            pieces = _passages(batch.column("doc_id").to_numpy()[row], keys, hashes, stored, start, end - start + 1,
-                               anchor - start, base[row], kind)
+            pieces = _add_content(_places(batch.column("doc_id").to_numpy()[row], keys, hashes, start, end - start + 1,
+                                          anchor - start, base[row], kind), stored, start, kind)
             for name, column in (("n", "n"), ("whole_key", "key"), ("whole_print", "print")):
                 pieces = pieces.append_column(name, batch.column(column).take(pa.array(row)))
             yield pieces
 
-    return passages.mapInArrow(emit, f"{PASSAGES}, n long, whole_key long, whole_print long")
+    return passages.mapInArrow(emit, f"{PLACES}, content binary, n long, whole_key long, whole_print long")
 
 
-def _different(passages: DataFrame, times: Column) -> DataFrame:
+def _different(passages: DataFrame, times: Column, *more: Column) -> DataFrame:
     """One row for each different passage, with its number of occurrences and smallest ``doc_id``."""
     return passages.groupBy("key", "print").agg(
-        F.first("content").alias("content"), F.sum(times).alias("n"), F.min("doc_id").alias("doc_id"),
-        F.first("windows").alias("windows"), F.first("back").alias("back"))
+        F.sum(times).alias("n"), F.min("doc_id").alias("doc_id"), F.min("windows").alias("windows"),
+        F.min("back").alias("back"), *more)
+
+
+def _whole(kind: WindowKind) -> Column:
+    return F.array(F.struct(F.lit(0).cast("long").alias("start"), (F.col("windows") + kind.length - 1).alias("end")))
 
 
 def _repeats(passages: DataFrame, verdicts: DataFrame, kind: WindowKind) -> DataFrame:
     """``passages`` with the repeated ``ranges`` of each, counted from where its ``first`` counts."""
-    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), (F.col("windows") + kind.length - 1).alias("end")))
-    found = F.when(F.col("doc_id") > F.col("earliest"), whole).otherwise(F.col("ranges"))
+    found = F.when(F.col("doc_id") > F.col("earliest"), _whole(kind)).otherwise(F.col("ranges"))
     return passages.join(verdicts, ["key", "print"]).withColumn("ranges", F.transform(found, lambda r: F.struct(
         (F.col("first") + r["start"]).alias("start"), (F.col("first") + r["end"]).alias("end"))))
 
@@ -252,23 +266,37 @@ def _judge_all(different: DataFrame, kind: WindowKind, judge: Callable, reach: i
         return verdicts
     reach = -(-reach // CUT)
     pieces = reliable_checkpoint(_cut_passages(different.join(common, "key", "left_semi"), kind, reach))
-    of_pieces = _judge_all(_different(pieces, F.col("n")), kind, judge, reach)
+    of_pieces = _judge_all(_different(pieces, F.col("n"), F.first("content").alias("content")), kind, judge, reach)
     wholes = (_repeats(pieces, of_pieces, kind).groupBy("whole_key", "whole_print")
               .agg(F.min("doc_id").alias("earliest"), F.flatten(F.collect_list("ranges")).alias("ranges")))
     return verdicts.union(wholes)
 
 
-def repeated_ranges(passages: DataFrame, kind: WindowKind, judge: Callable) -> DataFrame:
-    """Ranges of units that repeated windows cover, as an array for each document.
+def repeated_ranges(documents: DataFrame, kind: WindowKind, judge: Callable, within: bool) -> DataFrame:
+    """Ranges of units that repeated windows cover, as an array for each document that has any.
 
     Passages with equal contents are judged once.  ``judge`` gets lists of
     contents, numbers of occurrences, smallest ``doc_id`` and keys of different
     passages, with all those of a key together, and returns one boolean array of
     windows for each: whether its first occurrence repeats.  All later
-    occurrences repeat as a whole.
+    occurrences repeat as a whole.  ``within`` tells whether the first occurrence
+    of a passage that comes again repeats too.
     """
-    verdicts = _judge_all(_different(passages, F.lit(1)), kind, judge, kind.length - kind.gram + 1)
-    return (_repeats(passages.drop("content"), verdicts, kind).where(F.size("ranges") > 0)
+    spark = documents.sparkSession
+    documents = documents.where("doc_id is not null")
+    path = work_dir(spark, "passages")
+    _known_passages(documents, kind, _repeated(_all_keys(documents, kind)), contents=False).write.parquet(path)
+    passages = spark.read.parquet(path)
+
+    different = reliable_checkpoint(_different(passages, F.lit(1)))
+    contents = (_known_passages(documents, kind, _repeated(different), contents=True)
+                .groupBy("key", "print").agg(F.first("content").alias("content")))
+    alone = different.join(_repeated(different), "key", "left_anti").select(
+        "key", "print", F.col("doc_id").alias("earliest"),
+        F.when(F.lit(within) & (F.col("n") > 1), _whole(kind)).otherwise(F.array().cast(RANGES)).alias("ranges"))
+    compared = different.join(_repeated(different), "key", "left_semi").join(contents, ["key", "print"])
+    verdicts = _judge_all(compared, kind, judge, kind.length - kind.gram + 1).union(alone)
+    return (_repeats(passages, verdicts, kind).where(F.size("ranges") > 0)
             .groupBy("doc_id").agg(F.flatten(F.collect_list("ranges")).alias("ranges")))
 
 

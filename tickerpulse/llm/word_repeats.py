@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerpulse.llm.passages import WindowKind, merge_ranges, repeated_passages, repeated_ranges
+from tickerpulse.llm.passages import WindowKind, merge_ranges, repeated_ranges
 
 LENGTH = 50
 
@@ -102,7 +102,7 @@ def remove_earlier_text(documents: DataFrame, length: int = LENGTH) -> DataFrame
     """
     kind = WindowKind(length, gram=16, words=True)
     judge = lambda contents, times, doc_ids, keys: earlier_windows(contents, doc_ids, keys, length)
-    ranges = repeated_ranges(repeated_passages(documents, kind), kind, judge)
+    ranges = repeated_ranges(documents, kind, judge, within=False)
 
     def remove(batches):
         for batch in batches:
