@@ -34,6 +34,7 @@ PLACE_BITS = np.uint64(28)
 FILTER_WORDS_LOG2 = 21  # 16 MB, sent to all tasks
 SOURCE_SHIFT = np.uint64(58 - FILTER_WORDS_LOG2)  # moves a document's number to the bits that the filter looks at
 MOST_DIFFERENT = 1000
+SCAN_BYTES = 1 << 17  # text hashed at once; the arrays made from it fit into a processor's cache
 BLOCK_BYTES = 1 << 18  # passages judged together; more if one key has more
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_STEP), -1, 1 << 64))
@@ -131,7 +132,7 @@ def _repeated(keys: DataFrame) -> DataFrame:
 
 def _all_keys(documents: DataFrame, kind: WindowKind) -> DataFrame:
     def emit(batches):
-        for _, data, offsets in text_blocks(batches):
+        for _, data, offsets in text_blocks(batches, size=SCAN_BYTES):
             hashes, _, places = kind.units(data, offsets)
             yield pa.RecordBatch.from_arrays([pa.array(find_passages(kind, hashes, places)[4].view(np.int64))], ["key"])
 
@@ -153,7 +154,7 @@ def _known_passages(documents: DataFrame, kind: WindowKind, keys: DataFrame) ->
     known = documents.sparkSession.sparkContext.broadcast(_key_filter(keys))
 
     def emit(batches):
-        for batch, data, offsets in text_blocks(batches):
+        for batch, data, offsets in text_blocks(batches, size=SCAN_BYTES):
             hashes, _, places = kind.units(data, offsets)
             passages = find_passages(kind, hashes, places)
             keep = _passes(known.value, passages[4])
@@ -170,7 +171,7 @@ def _contents(documents: DataFrame, kind: WindowKind, different: DataFrame) -> D
     known = documents.sparkSession.sparkContext.broadcast(_key_filter(sources))
 
     def emit(batches):
-        for batch, data, offsets in text_blocks(batches):
+        for batch, data, offsets in text_blocks(batches, size=SCAN_BYTES):
             hashes, stored, places = kind.units(data, offsets)
             rows, first, windows, anchor, keys = find_passages(kind, hashes, places)
             doc_ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[rows]
