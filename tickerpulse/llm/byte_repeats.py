@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpulse.llm.passages import WindowKind, _content_hash, _prefix_sums, merge_ranges, repeated_ranges
+from tickerpulse.llm.passages import WindowKind, _content_hash, _prefix_sums, add_text_key, merge_ranges, repeated_ranges
 from tickerpulse.llm.texts import mix
 
 LENGTH = 200
@@ -143,7 +143,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                 [pa.array([r[i] for r in rows], k) for i, k in enumerate([pa.int64()] * 4 + [pa.binary()])],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return (documents.join(ranges, "place", "left")
+    return (add_text_key(documents).join(ranges, ["place", "text_key"], "left")
             .mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 

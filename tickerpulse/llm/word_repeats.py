@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerpulse.llm.passages import WindowKind, merge_ranges, repeated_ranges
+from tickerpulse.llm.passages import WindowKind, add_text_key, merge_ranges, repeated_ranges
 
 LENGTH = 50
 
@@ -98,7 +98,8 @@ def remove_earlier_text(documents: DataFrame, length: int = LENGTH) -> DataFrame
     Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the remaining
     words joined by single spaces.  The smallest document keeps its copy; a
     window that repeats within one document only stays.  A null text has no words.  A row with a null ``doc_id`` has no
-    place in the order: it keeps all its words and removes none from others.
+    place in the order: it keeps all its words and removes none from others.  Rows
+    that share a ``doc_id`` are judged by their own texts and remove nothing from each other.
     """
     kind = WindowKind(length, gram=16, words=True)
     judge = lambda contents, times, doc_ids, keys: earlier_windows(contents, doc_ids, keys, length)
@@ -118,7 +119,7 @@ def remove_earlier_text(documents: DataFrame, length: int = LENGTH) -> DataFrame
                 [pa.array([r[i] for r in rows], k) for i, k in enumerate([pa.int64()] * 3 + [pa.string()])],
                 ["doc_id", "n_words", "n_removed", "kept"])
 
-    return (documents.select("doc_id", "text").join(ranges, "doc_id", "left")
+    return (add_text_key(documents.select("doc_id", "text")).join(ranges, ["doc_id", "text_key"], "left")
             .mapInArrow(remove, "doc_id long, n_words long, n_removed long, kept string"))
 
 
