@@ -1,10 +1,11 @@
 """Quality rules: counts over whole texts, and character n-gram perplexity bands.
 
 The language model is an interpolated modified Kneser-Ney model of order four
-over characters.  Spark counts the n-grams of all texts; the smoothed
-probabilities are kept in arrays sorted by n-gram code.  UTF-8 bytes are folded
-into 64 classes, so there are at most 2**24 n-grams and the model has a fixed
-largest size (about 130 MB, usually a few) however much text is counted.
+over characters as they are: letters keep their case, and each digit, mark and
+letter of any script is one of its own.  Spark counts the texts that have each
+n-gram, so that junk can't make itself likely by repetition; the smoothed probabilities are kept in arrays sorted by n-gram code, which grow
+with the number of different n-grams.  A character is a UTF-16 unit, so that
+four of them fill a 64-bit code; the few characters beyond 16 bits count as two.
 
 Text that reads unlike its language has a high perplexity, and text that
 repeats itself a low one.  Each language has its own band, which holds nearly
@@ -25,43 +26,33 @@ from tickerpulse.llm.toxicity import held_out
 from tickerpulse.session import work_dir
 
 ORDER = 4
-CLASS_BITS = 6
+CHARACTER_BITS = np.uint64(16)
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 GOOD_LOST = 0.01  # share of good documents beyond either end of a band
 LEAST_LABELS = 100  # good documents that set a language's band
 BAND_WIDTH = 2.0  # with fewer of them: quartile distances beyond the quartiles
 
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _WORD_START = np.array([b not in b" \t\n\r\x0b\x0c" and b & 0xC0 != 0x80 for b in range(256)])
 
 
-def _byte_classes() -> np.ndarray:
-    """White space 0, letters 1-26 in either case, digits 27, marks 28-35, other bytes 36-63."""
-    classes = np.full(256, 35, np.int32)
-    classes[list(b" \t\n\r\x0b\x0c")] = 0
-    for letter in range(26):
-        classes[[65 + letter, 97 + letter]] = 1 + letter
-    for number, marks in enumerate((b"0123456789", b".", b",", b"'\"", b"-_", b"!?:;", b"()[]{}", b"#*$%&|<>")):
-        classes[list(marks)] = 27 + number
-    for byte in range(128, 192):
-        classes[byte] = 44 + byte % 20
-    for byte in range(192, 256):
-        classes[byte] = 36 + byte % 8
-    return classes
-
-
-_CLASSES = _byte_classes()
+def characters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of UTF-8 texts, and the offsets of the texts in them."""
+    raw = data.tobytes()
+    texts = [raw[first:last].decode(errors="surrogateescape").encode("utf-16-le", "surrogatepass")
+             for first, last in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+    return np.frombuffer(b"".join(texts), "<u2"), np.cumsum([0, *(len(t) // 2 for t in texts)])
 
 
-def ngram_codes(data: np.ndarray) -> np.ndarray:
-    """The code of the n-gram that starts at each byte."""
-    classes = _CLASSES[data]
-    count = max(len(data) - ORDER + 1, 0)
-    codes = np.zeros(count, np.int32)
+def ngram_codes(units: np.ndarray) -> np.ndarray:
+    """The code of the n-gram that starts at each character."""
+    count = max(len(units) - ORDER + 1, 0)
+    codes = np.zeros(count, np.uint64)
     for k in range(ORDER):
-        codes <<= CLASS_BITS
-        codes |= classes[k:k + count]
+        codes <<= CHARACTER_BITS
+        codes |= units[k:k + count]
     return codes
 
 
@@ -71,44 +62,71 @@ def _text_ranges(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_ngrams(documents: DataFrame) -> DataFrame:
-    """Counts of all n-grams in ``text``: ``code``, ``n``.  Each task sums its own first."""
+    """All n-grams in ``text`` and the number of texts that have each: ``code``, ``n``."""
     def count(batches):
-        total = np.zeros(1 << ORDER * CLASS_BITS, np.int64)
         for _, data, offsets in text_blocks(batches):
-            codes = ngram_codes(data)
-            inside = np.zeros(len(codes) + ORDER, np.int8)
-            first, last = _text_ranges(offsets)
-            full = first < last
-            inside[first[full]] += 1
-            inside[last[full]] -= 1
-            counts = np.bincount(codes[np.cumsum(inside[:len(codes)]) > 0])
-            total[:len(counts)] += counts
-        found = np.flatnonzero(total)
-        for k in range(0, len(found), 100_000):
-            some = found[k:k + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(some, pa.int64()), pa.array(total[some])], ["code", "n"])
+            units, offsets = characters(data, offsets)
+            codes = ngram_codes(units)
+            texts = [np.unique(codes[first:last]) for first, last in zip(*_text_ranges(offsets))]
+            found, n = np.unique(np.concatenate(texts), return_counts=True)
+            for k in range(0, len(found), 100_000):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found[k:k + 100_000].view(np.int64)), pa.array(n[k:k + 100_000], pa.int64())], ["code", "n"])
 
     return (documents.select("text").mapInArrow(count, "code long, n long")
             .groupBy("code").agg(F.sum("n").alias("n")))
 
 
+def _find(known: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``codes`` stand in the sorted array ``known``, and whether they do."""
+    place = np.zeros(len(codes), np.int32)
+    if len(codes) > len(known):  # a hash table finds most of them faster
+        bits = len(known).bit_length() + 2
+        slot = lambda x: (x * _SPREAD >> np.uint64(64 - bits)).view(np.int64)
+        table = np.zeros(1 << bits, np.int32)
+        table[slot(known)] = np.arange(len(known))
+        place = table[slot(codes)]
+    rest = np.flatnonzero(known[place] != codes)
+    place[rest] = np.minimum(np.searchsorted(known, codes[rest]), len(known) - 1)
+    return place, known[place] == codes
+
+
+def _ending(order: int) -> np.uint64:
+    """Mask of the last ``order`` characters of a code."""
+    return np.uint64((1 << order * int(CHARACTER_BITS)) - 1)
+
+
 @dataclass
-class NgramModel:
-    """Log-probabilities of seen n-grams, by sorted code, and of all others by context and ending."""
+class Level:
+    """Log-probabilities of the seen n-grams of one order, and what each context leaves to all others."""
 
     codes: np.ndarray
     seen: np.ndarray
-    back_off: np.ndarray  # by context
-    shorter: np.ndarray  # by the last characters
-
-    def table(self) -> np.ndarray:
-        """The log-probability of every possible n-gram, for fast look-up in a task."""
-        classes = 1 << CLASS_BITS
-        endings = self.shorter.reshape(-1, classes)
-        contexts = np.arange(len(self.back_off))
-        out = self.back_off[:, None] + endings[contexts % len(endings)]
-        out = out.ravel()
-        out[self.codes] = self.seen
+    contexts: np.ndarray
+    back_off: np.ndarray
+
+
+@dataclass
+class NgramModel:
+    """Levels from single characters up to the longest n-grams; codes and contexts are sorted."""
+
+    levels: list[Level]
+
+    def log_probabilities(self, codes: np.ndarray) -> np.ndarray:
+        """Of the last character of each n-gram after those before it."""
+        out = np.zeros(len(codes))
+        rest = np.arange(len(codes))
+        for order in range(len(self.levels), 0, -1):
+            level = self.levels[order - 1]
+            if not len(level.codes) or not len(rest):
+                break
+            place, found = _find(level.codes, codes)
+            out[rest[found]] += level.seen[place[found]]
+            rest, codes = rest[~found], codes[~found]
+            place, found = _find(level.contexts, codes >> CHARACTER_BITS)
+            out[rest[found]] += level.back_off[place[found]]
+            codes = codes & _ending(order - 1)
+        out[rest] -= np.log(2.0) * int(CHARACTER_BITS)  # any character at all
         return out
 
 
@@ -122,32 +140,26 @@ def _discounts(counts: np.ndarray) -> np.ndarray:
 
 def smooth(codes: np.ndarray, counts: np.ndarray) -> NgramModel:
     """Interpolated modified Kneser-Ney probabilities from sorted n-gram counts."""
-    classes = 1 << CLASS_BITS
-    levels = [(codes, counts)]
+    counted = [(codes, counts)]
     for order in range(ORDER - 1, 0, -1):  # shorter n-grams count the different characters before them
-        levels.append(np.unique(levels[-1][0] & (1 << order * CLASS_BITS) - 1, return_counts=True))
-    lower = np.full(classes, 1 / classes)
-    for order, (keys, n) in enumerate(reversed(levels), 1):
+        counted.append(np.unique(counted[-1][0] & _ending(order), return_counts=True))
+    shorter, lower = np.zeros(1, np.uint64), np.array([0.5 ** int(CHARACTER_BITS)])
+    levels = []
+    for order, (keys, n) in enumerate(reversed(counted), 1):
         cut = _discounts(n)[np.minimum(n, 3)]
-        contexts = 1 << (order - 1) * CLASS_BITS
-        total = np.bincount(keys >> CLASS_BITS, weights=n, minlength=contexts)
-        left = np.bincount(keys >> CLASS_BITS, weights=cut, minlength=contexts)
-        left = np.where(total > 0, left / np.maximum(total, 1), 1.0)
-        suffix = keys & (len(lower) - 1)
-        value = (n - cut) / total[keys >> CLASS_BITS] + left[keys >> CLASS_BITS] * lower[suffix]
-        if order == ORDER:
-            return NgramModel(keys.astype(np.int32), np.log(value).astype(np.float32),
-                              np.log(left).astype(np.float32), np.log(lower).astype(np.float32))
-        endings = lower.reshape(-1, classes)
-        lower = (left[:, None] * endings[np.arange(contexts) % len(endings)]).ravel()
-        lower[keys] = value
-    raise AssertionError("unreachable")
+        contexts, context = np.unique(keys >> CHARACTER_BITS, return_inverse=True)
+        total = np.bincount(context, weights=n)
+        left = np.bincount(context, weights=cut) / total
+        lower = (n - cut) / total[context] + left[context] * lower[np.searchsorted(shorter, keys & _ending(order - 1))]
+        shorter = keys
+        levels.append(Level(keys, np.log(lower).astype(np.float32), contexts, np.log(left).astype(np.float32)))
+    return NgramModel(levels)
 
 
 def train(documents: DataFrame) -> NgramModel:
     """A model of all texts of ``documents``."""
     counts = count_ngrams(documents).toArrow()
-    codes, n = counts["code"].to_numpy(), counts["n"].to_numpy()
+    codes, n = counts["code"].to_numpy().view(np.uint64), counts["n"].to_numpy()
     order = np.argsort(codes)
     return smooth(codes[order], n[order])
 
@@ -183,11 +195,11 @@ def measure(documents: DataFrame, model: NgramModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches):
-        table = shared.value.table()
         for rows, data, offsets in text_blocks(batches):
             counts = text_counts(data, offsets)
+            units, offsets = characters(data, offsets)
             first, last = _text_ranges(offsets)
-            sums = np.append(0.0, np.cumsum(table[ngram_codes(data)], dtype=np.float64))
+            sums = np.append(0.0, np.cumsum(shared.value.log_probabilities(ngram_codes(units))))
             last = np.minimum(last, len(sums) - 1)
             first = np.minimum(first, last)
             grams = last - first
